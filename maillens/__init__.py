@@ -19,3 +19,18 @@ Sub-packages:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value inside UDFs, so executors run
+    them without having the package installed (as ``--py-files`` would)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -75,3 +75,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (scheme included), as Spark reports it."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def list_empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Qualified paths of the zero-length files below a folder."""
+    fs, p = _fs_and_path(spark, path)
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0:
+            out.append(st.getPath().toString())
+    return out

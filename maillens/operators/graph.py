@@ -49,20 +49,21 @@ def explode_recipients(addressed: DataFrame) -> DataFrame:
         "msg_id", F.explode(F.array_distinct(F.split("to_list", ",", -1))).alias("recipient"))
 
 
-def build_edges(messages: DataFrame) -> DataFrame:
+def build_edges(messages: DataFrame, id_cols: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Directed edges ``(msg_id, src, dst)`` from messages with address arrays.
 
     The sender is the first From address; each distinct To item (compared
     case-sensitively) gives one edge; both ends must hold a non-blank
     character and are lower-cased.  Self-loops stay, and a message may give
-    the same lower-cased pair twice.
+    the same lower-cased pair twice.  ``id_cols`` are carried along (none for
+    a stream of rows without ids).
     """
     has_both = (F.size("from_addrs") > 0) & (F.size("to_addrs") > 0)
     exploded = (messages.where(has_both)
-                .select("msg_id", F.col("from_addrs")[0].alias("sender"),
+                .select(*id_cols, F.col("from_addrs")[0].alias("sender"),
                         F.explode(F.array_distinct("to_addrs")).alias("recipient")))
     return (exploded.where(is_non_blank("sender") & is_non_blank("recipient"))
-            .select("msg_id", F.lower("sender").alias("src"), F.lower("recipient").alias("dst")))
+            .select(*id_cols, F.lower("sender").alias("src"), F.lower("recipient").alias("dst")))
 
 
 def build_edges_from_export(messages: DataFrame) -> DataFrame:

@@ -133,11 +133,12 @@ def tokenize(c: str | Column, min_len: int = 3) -> Column:
     """Split at single spaces, keep ASCII letters only, lower-case, keep long pieces.
 
     Non-letters are deleted inside a piece, not split on ('bob@x.com' gives
-    'bobxcom').  Order and repeats are kept; null gives [].
+    'bobxcom').  Deleting every character other than letters and spaces
+    before splitting gives the same pieces with one regex pass per message.
+    Order and repeats are kept; null gives [].
     """
-    pieces = F.split(F.coalesce(_col(c), F.lit("")), " ", -1)
-    letters = F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, "[^A-Za-z]", "")))
-    return F.filter(letters, lambda w: F.length(w) >= min_len)
+    letters = F.lower(F.regexp_replace(F.coalesce(_col(c), F.lit("")), "[^A-Za-z ]", ""))
+    return F.filter(F.split(letters, " ", -1), lambda w: F.length(w) >= min_len)
 
 
 def drop_stopwords(words: str | Column, stop_words) -> Column:

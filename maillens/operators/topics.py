@@ -1,22 +1,25 @@
 """Topic modelling: tokens, stop words, lemmas, vocabulary, TF-IDF and LDA.
 
-Token work happens in long form, one row per ``(msg_id, pos, word)``, which
-is what counting needs anyway.  The lemma step joins tokens to a table of
-changed forms whose size is bounded by the lexicon (at most one form per
-lemma and suffix rule, plus the exception list), so it can be broadcast
-after a size check whatever the size of the corpus.  Vectors for LDA are
-built by Spark ML (``CountVectorizerModel`` over a vocabulary we choose by
-aggregation, then ``IDF``), entirely in the JVM.
+Tokens stay in per-message arrays from splitting through lemmas, so none of
+those steps shuffles: the lemma of a token is computed in place from the
+suffix rules and a hash-set test against the lexicon, which is a fixed
+reference table inlined into the plan after a size check.  A lexicon too
+large to inline falls back to a join with the table of changed forms, whose
+size is bounded by the lexicon, not the corpus.  Counting explodes the
+arrays and aggregates with map-side combining.  Vectors for LDA are built by
+Spark ML (``CountVectorizerModel`` over a vocabulary chosen by aggregation,
+then ``IDF``), entirely in the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, IDF, IDFModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maillens.functions.text import drop_stopwords, tokenize
@@ -49,6 +52,8 @@ NOUN_SUFFIX_RULES = (
 )
 
 MAX_BROADCAST_LEMMAS = 5_000_000
+# Largest lexicon (and exception list) inlined into the plan as a hash set.
+MAX_INLINE_LEXICON = 500_000
 
 
 def stop_words(extra: Iterable[str] = ()) -> tuple[str, ...]:
@@ -70,26 +75,104 @@ def long_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select("msg_id", F.posexplode("words").alias("pos", "word"))
 
 
+def _rule_candidates(w: Column) -> list[Column]:
+    return [F.when(w.endswith(suffix),
+                   F.concat(F.substring(w, F.lit(1), F.length(w) - len(suffix)), F.lit(repl)))
+            for suffix, repl in NOUN_SUFFIX_RULES]
+
+
+@dataclass(frozen=True)
+class LemmaTables:
+    """The lexicon and exception list, small enough to inline into plans."""
+
+    lemmas: tuple[str, ...]
+    exceptions: dict
+
+    @classmethod
+    def load(cls, lexicon: DataFrame, exceptions: DataFrame,
+             limit: int = MAX_INLINE_LEXICON) -> "LemmaTables | None":
+        """Collect both tables when each has at most ``limit`` rows, else None."""
+        if lexicon.limit(limit + 1).count() > limit or exceptions.limit(limit + 1).count() > limit:
+            return None
+        lemmas = tuple(sorted({r["lemma"] for r in lexicon.select("lemma").collect()
+                               if r["lemma"] is not None}))
+        exc: dict = {}
+        for r in exceptions.select("form", "lemma").collect():
+            if r["form"] is not None and r["lemma"] is not None:
+                exc.setdefault(r["form"], set()).add(r["lemma"])
+        return cls(lemmas, {k: tuple(sorted(v)) for k, v in exc.items()})
+
+    def changed_forms(self) -> dict[str, str]:
+        """Every word whose lemma differs from it, with that lemma.
+
+        Derived from the lexicon side: a rule (ending -> lemma ending) maps a
+        lemma ending in the lemma ending back to the one form that yields it.
+        At most one form per lemma and rule, plus the exceptions.
+        """
+        lex = set(self.lemmas)
+        cands: dict[str, set] = {}
+        for lemma in self.lemmas:
+            for suffix, repl in NOUN_SUFFIX_RULES:
+                if lemma.endswith(repl):
+                    form = lemma[:len(lemma) - len(repl)] + suffix
+                    if form not in self.exceptions:
+                        cands.setdefault(form, set()).add(lemma)
+        for form, lemmas in self.exceptions.items():
+            cands[form] = {x for x in lemmas if x in lex}
+        out = {}
+        for form, found in cands.items():
+            if form in lex:
+                found = found | {form}
+            if found:
+                best = min(found, key=lambda x: (len(x), x))
+                if best != form:
+                    out[form] = best
+        return out
+
+
+def lemmatize_word(w: Column, tables: LemmaTables) -> Column:
+    """The lemma of one token, as a native expression.
+
+    Candidates are the token itself and either its exception lemmas or the
+    results of the suffix rules; those in the lexicon compete and the
+    shortest wins, ties by code point.  Most tokens have no other candidate
+    in the lexicon: one set test against the forms that change (Catalyst
+    turns a long ``IN`` list into a hash set) passes them through, and only
+    the others evaluate the rules.
+    """
+    changed = sorted(tables.changed_forms())
+    if not changed:
+        return w
+    rules = F.filter(F.array(*_rule_candidates(w)), lambda c: c.isNotNull())
+    if tables.exceptions:
+        exc_map = F.create_map(*[x for form, lem in sorted(tables.exceptions.items())
+                                 for x in (F.lit(form), F.array(*[F.lit(v) for v in lem]))])
+        others = F.when(w.isin(list(tables.exceptions)), F.element_at(exc_map, w)).otherwise(rules)
+    else:
+        others = rules
+    known = F.filter(F.concat(F.array(w), others), lambda c: c.isin(list(tables.lemmas)))
+    best = F.array_min(F.transform(known, lambda c: F.struct(F.length(c).alias("n"), c.alias("c"))))
+    return F.when(w.isin(changed), F.coalesce(best["c"], w)).otherwise(w)
+
+
+def lemmatize_words(words: str | Column, tables: LemmaTables) -> Column:
+    """Each token of an array replaced by its lemma; order and repeats kept."""
+    words = F.col(words) if isinstance(words, str) else words
+    return F.transform(words, lambda w: lemmatize_word(w, tables))
+
+
 def lemma_changes(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     """``(word, lemma)`` for the distinct words whose lemma differs from them.
 
-    Candidates of a word are the word itself and, if the exception list has
-    it, its exception lemmas, otherwise the results of the suffix rules that
-    apply.  Candidates in the lexicon compete; the shortest wins, ties by code
-    point order.  At most one form per lemma and rule can change, so the
-    result is bounded by the lexicon, not the corpus.
+    The join form of ``lemmatize_word``, for lexicons too large to inline.
+    The result is bounded by the lexicon (at most one form per lemma and
+    rule, plus the exceptions), not by the corpus.
     """
     distinct = words.select(F.col("word")).distinct()
     forms = exceptions.select(F.col("form").alias("word"), F.col("lemma").alias("cand"))
     with_exc = distinct.join(forms, "word")
-    w = F.col("word")
-    rule_cands = F.array(*[
-        F.when(w.endswith(suffix),
-               F.concat(F.expr(f"substring(word, 1, length(word) - {len(suffix)})"),
-                        F.lit(repl)))
-        for suffix, repl in NOUN_SUFFIX_RULES])
     by_rule = (distinct.join(forms.select("word").distinct(), "word", "left_anti")
-               .select("word", F.explode(rule_cands).alias("cand"))
+               .select("word", F.explode(F.array(*_rule_candidates(F.col("word")))).alias("cand"))
                .where(F.col("cand").isNotNull()))
     cands = (with_exc.unionByName(by_rule)
              .unionByName(distinct.select("word", F.col("word").alias("cand"))))
@@ -126,7 +209,14 @@ def regroup(tokens_long: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def lemmatize(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """``(msg_id, words)`` with each token replaced by its lemma, same order."""
+    """``(msg_id, words)`` with each token replaced by its lemma, same order.
+
+    Per row, with no shuffle, when the lexicon can be inlined; otherwise
+    tokens are exploded, joined to the table of changed forms and regrouped.
+    """
+    tables = LemmaTables.load(lexicon, exceptions)
+    if tables is not None:
+        return tokens.select("msg_id", lemmatize_words("words", tables).alias("words"))
     lemmas = lemmatize_long(long_tokens(tokens), lexicon, exceptions)
     return regroup(lemmas, tokens)
 

@@ -49,13 +49,13 @@ class TopicCorpus:
         return self._memo("kept", lambda: tp.remove_stop_words(self.tokens))
 
     @property
-    def lemmas_long(self) -> DataFrame:
-        return self._memo("lemmas_long", lambda: tp.lemmatize_long(
-            tp.long_tokens(self.kept), self.lexicon, self.exceptions).persist())
+    def lemmatized(self) -> DataFrame:
+        return self._memo("lemmatized", lambda: tp.lemmatize(
+            self.kept, self.lexicon, self.exceptions).persist())
 
     @property
-    def lemmatized(self) -> DataFrame:
-        return self._memo("lemmatized", lambda: tp.regroup(self.lemmas_long, self.kept))
+    def lemmas_long(self) -> DataFrame:
+        return self._memo("lemmas_long", lambda: tp.long_tokens(self.lemmatized))
 
     @property
     def vocab(self) -> DataFrame:

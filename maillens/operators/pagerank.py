@@ -95,7 +95,7 @@ def propagate(graph: RankGraph, ranks: DataFrame, damping: float = 0.85) -> Data
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
-             checkpoint_every: int = 5, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+             checkpoint_every: int = 10, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Ranks ``(email, pagerank)`` after a fixed number of rounds.
 
     ``edges`` needs ``src`` and ``dst``; repeated rows change nothing.  Zero

@@ -157,17 +157,17 @@ def weighted_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("src_id", "dst_id", "src", "dst", "messages"))
 
 
-def message_senders(messages: DataFrame) -> DataFrame:
+def message_senders(messages: DataFrame, id_cols: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """``(msg_id, sender)``: the lower-cased first sender of addressed export rows."""
     sender = F.lower(first_sender())
     return (addressed_messages(messages)
-            .select("msg_id", sender.alias("sender"))
+            .select(*id_cols, sender.alias("sender"))
             .where(is_non_blank("sender")))
 
 
 def sender_message_counts(messages: DataFrame, edges: DataFrame) -> DataFrame:
     """Messages and distinct recipients per lower-cased sender."""
-    sent = message_senders(messages).groupBy("sender").agg(
+    sent = message_senders(messages, id_cols=()).groupBy("sender").agg(
         F.count(F.lit(1)).alias("messages"))
     reach = distinct_edges(edges).groupBy(F.col("src").alias("sender")).agg(
         F.count(F.lit(1)).alias("recipients"))

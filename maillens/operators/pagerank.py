@@ -47,6 +47,11 @@ class RankGraph:
     def unpersist(self) -> None:
         self.links.unpersist()
 
+    def initial_ranks(self) -> DataFrame:
+        """Rank 1.0 for every sender, read from the persisted links."""
+        return (self.links.select(F.col("src").alias("email")).distinct()
+                .select("email", F.lit(1.0).alias("pagerank")))
+
 
 def prepare_graph(edges: DataFrame, chunk: int = DEFAULT_CHUNK,
                   partitions: int | None = None) -> RankGraph:
@@ -79,6 +84,9 @@ def prepare_graph(edges: DataFrame, chunk: int = DEFAULT_CHUNK,
 def propagate(graph: RankGraph, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
     """One round: contributions along every link, summed per recipient."""
     links = graph.links
+    # Hash the ranks side within each partition: the links stay where they
+    # are, and no size estimate can turn the join into a broadcast of links.
+    ranks = ranks.hint("shuffle_hash")
     if graph.hot_salts is None:
         contribs = links.join(ranks, links["src"] == ranks["email"])
     else:
@@ -86,7 +94,8 @@ def propagate(graph: RankGraph, ranks: DataFrame, damping: float = 0.85) -> Data
         hot = F.broadcast(graph.hot_salts.withColumnRenamed("src", "email"))
         spread = (ranks.join(hot, "email", "left")
                   .select("email", F.coalesce("salt", F.lit(0)).alias("salt"), "pagerank")
-                  .repartition(graph.partitions, "email", "salt"))
+                  .repartition(graph.partitions, "email", "salt")
+                  .hint("shuffle_hash"))
         contribs = links.join(
             spread, (links["src"] == spread["email"]) & (links["salt"] == spread["salt"]))
     return contribs.groupBy(links["dst"].alias("email")).agg(
@@ -95,7 +104,7 @@ def propagate(graph: RankGraph, ranks: DataFrame, damping: float = 0.85) -> Data
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
-             checkpoint_every: int = 10, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+             checkpoint_every: int = 5, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Ranks ``(email, pagerank)`` after a fixed number of rounds.
 
     ``edges`` needs ``src`` and ``dst``; repeated rows change nothing.  Zero
@@ -107,7 +116,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
         raise ValueError("checkpoint_every must be at least 1")
     ensure_checkpoint_dir(edges.sparkSession)
     graph = prepare_graph(edges, chunk=chunk)
-    ranks = initial_ranks(edges)
+    ranks = graph.initial_ranks()
     for i in range(1, iterations + 1):
         ranks = propagate(graph, ranks, damping)
         if i % checkpoint_every == 0 and i < iterations:
@@ -127,7 +136,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6,
     """
     ensure_checkpoint_dir(edges.sparkSession)
     graph = prepare_graph(edges, chunk=chunk)
-    ranks = initial_ranks(edges).checkpoint()
+    ranks = graph.initial_ranks().checkpoint()
     rounds = 0
     while rounds < max_rounds:
         nxt = propagate(graph, ranks, damping).checkpoint()

@@ -21,9 +21,20 @@ def numbered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.number_in_stored_order(tables.mail_export(spark, data_dir), "msg_id")
 
 
-def export_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(msg_id, src, dst)`` edges of the parsed export."""
-    return graph.build_edges_from_export(numbered_export(spark, data_dir))
+def export_edges(spark: SparkSession, data_dir: str, with_ids: bool = True) -> DataFrame:
+    """Edges of the parsed export: ``(msg_id, src, dst)``, or ``(src, dst)``.
+
+    Without ids the export is not numbered, which saves the count pass and
+    the offset join; graph results that carry no message id use that form.
+    """
+    if with_ids:
+        return graph.build_edges_from_export(numbered_export(spark, data_dir))
+    msgs = graph.export_addresses(tables.mail_export(spark, data_dir))
+    return graph.build_edges(msgs, id_cols=())
+
+
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_edges(spark, data_dir, with_ids=False)
 
 
 def edge_file_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,28 +73,28 @@ def build_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.build_nodes(export_edges(spark, data_dir))
+    return graph.build_nodes(_edges(spark, data_dir))
 
 
 def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.distinct_edges(export_edges(spark, data_dir))
+    return graph.distinct_edges(_edges(spark, data_dir))
 
 
 def sender_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.adjacency(export_edges(spark, data_dir))
+    return graph.adjacency(_edges(spark, data_dir))
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.initial_ranks(export_edges(spark, data_dir))
+    return graph.initial_ranks(_edges(spark, data_dir))
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = export_edges(spark, data_dir)
+    edges = _edges(spark, data_dir)
     return graph.rank_contributions(graph.adjacency(edges), graph.initial_ranks(edges))
 
 
 def update_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = export_edges(spark, data_dir)
+    edges = _edges(spark, data_dir)
     contribs = graph.rank_contributions(graph.adjacency(edges), graph.initial_ranks(edges))
     return graph.update_ranks(contribs)
 
@@ -95,7 +106,7 @@ def pagerank_scores(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 def top_central_correspondents(spark: SparkSession, data_dir: str,
                                iterations: int = 20, n: int = 100) -> DataFrame:
     """The ``n`` most central correspondents of the parsed export."""
-    edges = export_edges(spark, data_dir).select("src", "dst")
+    edges = _edges(spark, data_dir)
     return pr.top_ranks(pr.pagerank(edges, iterations=iterations), n)
 
 
@@ -120,29 +131,29 @@ def pagerank_resume_after_stop(spark: SparkSession, data_dir: str,
 
 
 def weighted_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = export_edges(spark, data_dir)
+    edges = _edges(spark, data_dir)
     return graph.weighted_edges(edges, graph.build_nodes(edges))
 
 
 def address_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = export_edges(spark, data_dir)
+    edges = _edges(spark, data_dir)
     return graph.address_degrees(edges)
 
 
 def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.reciprocal_pairs(export_edges(spark, data_dir))
+    return graph.reciprocal_pairs(_edges(spark, data_dir))
 
 
 def sender_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = numbered_export(spark, data_dir)
-    return graph.sender_message_counts(msgs, graph.build_edges_from_export(msgs))
+    msgs = graph.export_addresses(tables.mail_export(spark, data_dir))
+    return graph.sender_message_counts(msgs, graph.build_edges(msgs, id_cols=()))
 
 
 def central_correspondent_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 by PageRank with messages sent and distinct correspondents."""
-    msgs = numbered_export(spark, data_dir)
-    edges = graph.build_edges_from_export(msgs).persist()
-    top = pr.top_ranks(pr.pagerank(edges.select("src", "dst")), 100)
+    msgs = graph.export_addresses(tables.mail_export(spark, data_dir))
+    edges = graph.build_edges(msgs, id_cols=()).persist()
+    top = pr.top_ranks(pr.pagerank(edges), 100)
     counts = graph.sender_message_counts(msgs, edges).select(
         F.col("sender").alias("email"), "messages")
     degrees = graph.address_degrees(edges)
@@ -176,13 +187,13 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = export_edges(spark, data_dir)
+    edges = _edges(spark, data_dir)
     ends = edges.select(F.explode(F.array("src", "dst")).alias("email"))
     return sketches.approx_distinct(ends, "email")
 
 
 def approx_top_senders(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    senders = graph.message_senders(numbered_export(spark, data_dir))
+    senders = graph.message_senders(tables.mail_export(spark, data_dir), id_cols=())
     return sketches.heavy_hitters(senders, "sender", share=share).select(
         F.col("key").alias("sender"), F.col("est_count").alias("est_messages"))
 

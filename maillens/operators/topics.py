@@ -130,35 +130,48 @@ class LemmaTables:
         return out
 
 
-def lemmatize_word(w: Column, tables: LemmaTables) -> Column:
-    """The lemma of one token, as a native expression.
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_set(values) -> str:
+    return "(" + ", ".join(_sql_text(v) for v in values) + ")"
+
+
+def lemma_sql(word: str, tables: LemmaTables) -> str:
+    """SQL for the lemma of the token ``word`` (a column or lambda variable).
 
     Candidates are the token itself and either its exception lemmas or the
     results of the suffix rules; those in the lexicon compete and the
     shortest wins, ties by code point.  Most tokens have no other candidate
     in the lexicon: one set test against the forms that change (Catalyst
     turns a long ``IN`` list into a hash set) passes them through, and only
-    the others evaluate the rules.
+    the others evaluate the rules.  Written as SQL text so that a large
+    lexicon is sent to the JVM in one piece.
     """
     changed = sorted(tables.changed_forms())
     if not changed:
-        return w
-    rules = F.filter(F.array(*_rule_candidates(w)), lambda c: c.isNotNull())
+        return word
+    rules = ", ".join(
+        f"CASE WHEN endswith({word}, {_sql_text(suffix)}) THEN "
+        f"concat(substring({word}, 1, length({word}) - {len(suffix)}), {_sql_text(repl)}) END"
+        for suffix, repl in NOUN_SUFFIX_RULES)
+    others = f"filter(array({rules}), c -> c IS NOT NULL)"
     if tables.exceptions:
-        exc_map = F.create_map(*[x for form, lem in sorted(tables.exceptions.items())
-                                 for x in (F.lit(form), F.array(*[F.lit(v) for v in lem]))])
-        others = F.when(w.isin(list(tables.exceptions)), F.element_at(exc_map, w)).otherwise(rules)
-    else:
-        others = rules
-    known = F.filter(F.concat(F.array(w), others), lambda c: c.isin(list(tables.lemmas)))
-    best = F.array_min(F.transform(known, lambda c: F.struct(F.length(c).alias("n"), c.alias("c"))))
-    return F.when(w.isin(changed), F.coalesce(best["c"], w)).otherwise(w)
-
-
-def lemmatize_words(words: str | Column, tables: LemmaTables) -> Column:
-    """Each token of an array replaced by its lemma; order and repeats kept."""
-    words = F.col(words) if isinstance(words, str) else words
-    return F.transform(words, lambda w: lemmatize_word(w, tables))
+        entries = ", ".join(
+            f"{_sql_text(form)}, array({', '.join(_sql_text(x) for x in lem)})"
+            for form, lem in sorted(tables.exceptions.items()))
+        others = (f"CASE WHEN {word} IN {_sql_set(sorted(tables.exceptions))} "
+                  f"THEN element_at(map({entries}), {word}) ELSE {others} END")
+    known = f"filter(concat(array({word}), {others}), c -> c IN {_sql_set(tables.lemmas)})"
+    best = f"array_min(transform({known}, c -> named_struct('n', length(c), 'c', c)))"
+    return (f"CASE WHEN {word} IN {_sql_set(changed)} "
+            f"THEN coalesce({best}.c, {word}) ELSE {word} END")
+
+
+def lemmatize_words(words: str, tables: LemmaTables) -> Column:
+    """Each token of an array column replaced by its lemma; order and repeats kept."""
+    return F.expr(f"transform(`{words}`, w -> {lemma_sql('w', tables)})")
 
 
 def lemma_changes(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maillens.session import ensure_checkpoint_dir, join_path
+from maillens.session import join_path
 from maillens.sources import fs
 
 _WRITE_OPTIONS = {
@@ -99,13 +99,13 @@ def with_file_position(df: DataFrame, name: str = "row_number") -> DataFrame:
     Each file of a multi-line read is parsed whole by one task, so its rows
     are contiguous and in order there.  A row's number is the count of rows
     in earlier files plus its position in its file, found from one small
-    table of per-file counts.
+    table of per-file counts.  File reads place rows the same way every time
+    (the split plan depends only on the listing), so the count pass and the
+    numbering pass agree without materialising the data.
     """
     tagged = (df.withColumn("_file", F.col("_metadata.file_path"))
               .withColumn("_file_name", F.col("_metadata.file_name"))
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = tagged.checkpoint()
     stats = (tagged.groupBy("_file", "_file_name")
              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")).collect())
     stats.sort(key=lambda r: (r["_file_name"], r["_file"]))

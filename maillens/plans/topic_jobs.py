@@ -72,7 +72,9 @@ class TopicCorpus:
 
     @property
     def n_docs(self) -> int:
-        return self._memo("n_docs", lambda: self.content.count())
+        # One lemmatised row per message with text: counting the persisted
+        # rows fills the cache instead of reading the export again.
+        return self._memo("n_docs", lambda: self.lemmatized.count())
 
     @property
     def idf(self) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maillens.functions.dates import sent_instant, utc_month
 from maillens.functions.text import is_non_blank
 from maillens.operators.rows import with_row_index
 
@@ -176,6 +177,22 @@ def sender_message_counts(messages: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("recipients", F.lit(0)).cast("long").alias("recipients")))
 
 
+def monthly_volume(messages: DataFrame, session_time_zone: str) -> DataFrame:
+    """``(month, messages, senders)`` per UTC calendar month of the Date header.
+
+    Every export row counts once; rows whose date cannot be read fall in the
+    ``month`` null group, so the counts add up to the table.  ``senders`` is
+    the number of distinct lower-cased first senders (blank ones excluded).
+    The distinct count is planned as an aggregation on ``(month, sender)``
+    first, so a month holding most of the mail is still spread over tasks.
+    """
+    sender = F.lower(first_sender())
+    rows = messages.select(utc_month(sent_instant("sent_date"), session_time_zone).alias("month"),
+                           F.when(is_non_blank(sender), sender).alias("sender"))
+    return rows.groupBy("month").agg(F.count(F.lit(1)).alias("messages"),
+                                     F.countDistinct("sender").alias("senders"))
+
+
 def address_case_variants(messages: DataFrame) -> DataFrame:
     """Addresses written in two or more spellings that differ only by case."""
     items = messages.select(F.explode(F.concat(

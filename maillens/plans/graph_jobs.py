@@ -165,6 +165,12 @@ def central_correspondent_profile(spark: SparkSession, data_dir: str) -> DataFra
                     F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree")))
 
 
+def monthly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and distinct senders per UTC month of the export's dates."""
+    return graph.monthly_volume(tables.mail_export(spark, data_dir),
+                                spark.conf.get("spark.sql.session.timeZone"))
+
+
 def address_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.address_case_variants(tables.mail_export(spark, data_dir))
 

@@ -8,7 +8,8 @@ contributing; ranks are not normalised and rank reaching a sink is lost.
 Plan shape per round:
 
 * ``links`` (distinct edges with out-degree) is hash-partitioned once by
-  ``(src, salt)`` and persisted, so rounds never shuffle the edges again.
+  ``(src, salt)``, persisted and materialised before any round is planned,
+  so rounds never shuffle the edges again.
 * A sender with more than ``chunk`` out-edges is split over
   ``ceil(out_degree / chunk)`` salts, spread by a hash of the recipient, so
   no task holds more than ``chunk`` edges of one sender.  Its rank row is
@@ -78,6 +79,10 @@ def prepare_graph(edges: DataFrame, chunk: int = DEFAULT_CHUNK,
         pairs = [(r["src"], s) for r in hot_rows for s in range(-(-r["out_degree"] // chunk))]
         hot = spark.createDataFrame(pairs, "src string, salt int")
     links = links.select("src", "salt", "dst", "out_degree").persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache now: a cached plan reports its hash partitioning only
+    # once it has run, and every round planned before that would shuffle the
+    # links again instead of reading them in place.
+    links.count()
     return RankGraph(links=links, hot_salts=hot, partitions=n)
 
 

@@ -83,6 +83,23 @@ def with_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str =
             .select(name, *df.columns))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows by ``keys`` over all cores when the input has fewer partitions.
+
+    A Parquet file splits only at row-group boundaries, so a table written as
+    a few large row groups is read by a few tasks, and per-row work on it
+    (MIME decoding, regular expressions, lemmas) would use a few cores.  An
+    input with at least one partition per core is returned unchanged, which
+    is the case for any large table: no shuffle is added where the scan
+    already spreads the work.  Hashing by a row key keeps the placement the
+    same when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Row count and non-null count per column, in one aggregation pass.
 

@@ -38,12 +38,12 @@ def archive_corpus(spark: SparkSession, messages: DataFrame, data_dir: str) -> T
 
 
 def pagerank_from_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = parsed_archive(tables.raw_mail(spark, data_dir))
+    messages = parsed_archive(rows.spread(tables.raw_mail(spark, data_dir), "path"))
     return archive_ranks(messages)
 
 
 def topics_from_raw_archive(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    messages = parsed_archive(tables.raw_mail(spark, data_dir))
+    messages = parsed_archive(rows.spread(tables.raw_mail(spark, data_dir), "path"))
     return topic_report(archive_corpus(spark, messages, data_dir), k)
 
 
@@ -55,7 +55,7 @@ def archive_to_ranks_and_topics(spark: SparkSession, data_dir: str, k: int = 20,
     the top 100.
     """
     out = out_dir or scratch_path(spark, "archive-report")
-    messages = parsed_archive(tables.raw_mail(spark, data_dir))
+    messages = parsed_archive(rows.spread(tables.raw_mail(spark, data_dir), "path"))
     top = archive_ranks(messages).persist()
     C.write_ranks(top, join_path(out, "pagerank.csv"))
     report = topic_report(archive_corpus(spark, messages, data_dir), k, show=False)

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maillens.functions import text as T
-from maillens.operators import messages as M
+from maillens.operators import messages as M, rows
 from maillens.session import join_path, scratch_path
 from maillens.sources import tables
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.raw_mail(spark, data_dir)
+    return rows.spread(tables.raw_mail(spark, data_dir), "path")
 
 
 def strip_non_ascii(spark: SparkSession, data_dir: str) -> DataFrame:

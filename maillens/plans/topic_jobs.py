@@ -14,15 +14,15 @@ from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maillens.operators import graph, topics as tp
+from maillens.operators import graph, rows, topics as tp
 from maillens.plans.graph_jobs import numbered_export
 from maillens.sources import tables
 
 
 def content_of(messages: DataFrame) -> DataFrame:
-    """``(msg_id, message)`` rows with non-empty text."""
-    return messages.where(F.col("message").isNotNull() & (F.col("message") != "")).select(
-        "msg_id", "message")
+    """``(msg_id, message)`` rows with non-empty text, spread over all cores."""
+    return rows.spread(messages.where(F.col("message").isNotNull() & (F.col("message") != ""))
+                       .select("msg_id", "message"), "msg_id")
 
 
 @dataclass

@@ -41,9 +41,13 @@ def test_rounds_do_not_reshuffle_links(spark, small_dir):
         edges = G.edge_file_edges(spark, small_dir)
         graph = pr.prepare_graph(edges)
         one = pr.propagate(graph, pr.initial_ranks(edges))
-        text = one._jdf.queryExecution().sparkPlan().toString()
-        join_side = text.split("SortMergeJoin", 1)[1] if "SortMergeJoin" in text else text
-        assert "InMemoryTableScan" in join_side
-        assert "Exchange hashpartitioning(src" not in join_side.split("InMemoryTableScan", 1)[0]
+        two = pr.propagate(graph, pr.propagate(graph, graph.initial_ranks()))
+        for ranks in (one, two):
+            lines = ranks._jdf.queryExecution().executedPlan().toString().splitlines()
+            # The round's join is the first join below the aggregation; its
+            # links input must be the cached table read in place.
+            join = next(i for i, line in enumerate(lines) if "Join" in line)
+            scan = next(i for i in range(join, len(lines)) if "InMemoryTableScan" in lines[i])
+            assert not any("Exchange" in line for line in lines[join + 1:scan])
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

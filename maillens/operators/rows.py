@@ -83,7 +83,7 @@ def with_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str =
             .select(name, *df.columns))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
     """Hash-partition rows by ``keys`` over all cores when the input has fewer partitions.
 
     A Parquet file splits only at row-group boundaries, so a table written as
@@ -93,9 +93,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     is the case for any large table: no shuffle is added where the scan
     already spreads the work.  Hashing by a row key keeps the placement the
     same when a task is retried.
+
+    The partition count is read from ``source`` (default ``df``), which
+    should be the plain table scan ``df`` comes from: asking a plan that
+    contains shuffles for its partition count would run them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    probe = df if source is None else source
+    if probe.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 

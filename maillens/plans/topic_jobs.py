@@ -19,10 +19,14 @@ from maillens.plans.graph_jobs import numbered_export
 from maillens.sources import tables
 
 
-def content_of(messages: DataFrame) -> DataFrame:
-    """``(msg_id, message)`` rows with non-empty text, spread over all cores."""
+def content_of(messages: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``(msg_id, message)`` rows with non-empty text, spread over all cores.
+
+    ``source`` is the table scan the messages were numbered from; its
+    partition count decides whether the rows need spreading.
+    """
     return rows.spread(messages.where(F.col("message").isNotNull() & (F.col("message") != ""))
-                       .select("msg_id", "message"), "msg_id")
+                       .select("msg_id", "message"), "msg_id", source=source)
 
 
 @dataclass
@@ -112,12 +116,18 @@ class TopicCorpus:
         return tp.topic_mixture(self.model(k), self.features)
 
 
-def export_corpus(spark: SparkSession, data_dir: str, vocab_size: int = 1000) -> TopicCorpus:
-    msgs = numbered_export(spark, data_dir)
-    return TopicCorpus(content_of(msgs), tables.noun_lexicon(spark, data_dir),
+def corpus_of(spark: SparkSession, data_dir: str, msgs: DataFrame,
+              vocab_size: int = 1000) -> TopicCorpus:
+    """The topic corpus of numbered export rows and the archive's lexicon."""
+    content = content_of(msgs, source=tables.mail_export(spark, data_dir))
+    return TopicCorpus(content, tables.noun_lexicon(spark, data_dir),
                        tables.noun_exceptions(spark, data_dir), vocab_size)
 
 
+def export_corpus(spark: SparkSession, data_dir: str, vocab_size: int = 1000) -> TopicCorpus:
+    return corpus_of(spark, data_dir, numbered_export(spark, data_dir), vocab_size)
+
+
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_corpus(spark, data_dir).tokens
 
@@ -179,8 +189,7 @@ def message_topic_mixture(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 def sender_topic_profile(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Each sender's dominant topic: the largest mean share over its messages."""
     msgs = numbered_export(spark, data_dir)
-    corpus = TopicCorpus(content_of(msgs), tables.noun_lexicon(spark, data_dir),
-                         tables.noun_exceptions(spark, data_dir))
+    corpus = corpus_of(spark, data_dir, msgs)
     senders = graph.message_senders(msgs)
     shares = corpus.mixture(k).join(senders, "msg_id")
     means = shares.groupBy("sender", "topic").agg(F.avg("share").alias("mean_share"),
@@ -195,8 +204,7 @@ def sender_topic_profile(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 def top_terms_per_sender(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each sender's ``k`` most used tokens after cleaning and lemmas."""
     msgs = numbered_export(spark, data_dir)
-    corpus = TopicCorpus(content_of(msgs), tables.noun_lexicon(spark, data_dir),
-                         tables.noun_exceptions(spark, data_dir))
+    corpus = corpus_of(spark, data_dir, msgs)
     senders = graph.message_senders(msgs)
     counts = (corpus.lemmas_long.join(senders, "msg_id")
               .groupBy("sender", F.col("word").alias("term"))

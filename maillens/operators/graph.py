@@ -193,6 +193,22 @@ def monthly_volume(messages: DataFrame, session_time_zone: str) -> DataFrame:
                                      F.countDistinct("sender").alias("senders"))
 
 
+def sender_activity_span(messages: DataFrame) -> DataFrame:
+    """``(sender, messages, dated_messages, first_sent, last_sent)`` per sender.
+
+    The sender is the lower-cased first address of the From list (blank
+    ones excluded); ``first_sent`` and ``last_sent`` are the earliest and
+    latest readable Date instants, null when none of its messages has one.
+    One aggregation with map-side partial results, so a sender holding much
+    of the archive is combined before the shuffle.
+    """
+    sender = F.lower(first_sender())
+    rows = messages.select(sender.alias("sender"), sent_instant("sent_date").alias("_sent"))
+    return rows.where(is_non_blank("sender")).groupBy("sender").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("_sent").alias("dated_messages"),
+        F.min("_sent").alias("first_sent"), F.max("_sent").alias("last_sent"))
+
+
 def address_case_variants(messages: DataFrame) -> DataFrame:
     """Addresses written in two or more spellings that differ only by case."""
     items = messages.select(F.explode(F.concat(

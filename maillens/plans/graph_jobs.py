@@ -171,6 +171,11 @@ def monthly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
                                 spark.conf.get("spark.sql.session.timeZone"))
 
 
+def sender_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last dated message of each sender in the export."""
+    return graph.sender_activity_span(tables.mail_export(spark, data_dir))
+
+
 def address_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.address_case_variants(tables.mail_export(spark, data_dir))
 

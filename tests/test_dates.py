@@ -23,7 +23,7 @@ ZONELESS = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%B %d, %Y %I:%M %p",
             "%B %d, %Y %I:%M:%S %p"]
 
 
-def python_month(text):
+def python_instant(text):
     if text is None:
         return None
     s = re.sub(r"\s*\([^)]*\)\s*$", "", text.strip())
@@ -31,17 +31,22 @@ def python_month(text):
     s = re.sub(r"\s+", " ", s)
     for fmt in ZONED:
         try:
-            return dt.datetime.strptime(s, fmt).astimezone(dt.timezone.utc).strftime("%Y-%m")
+            return dt.datetime.strptime(s, fmt).astimezone(dt.timezone.utc)
         except ValueError:
             pass
     for fmt in ZONELESS:
         try:
-            return dt.datetime.strptime(s, fmt).strftime("%Y-%m")
+            return dt.datetime.strptime(s, fmt).replace(tzinfo=dt.timezone.utc)
         except ValueError:
             pass
     return None
 
 
+def python_month(text):
+    instant = python_instant(text)
+    return None if instant is None else instant.strftime("%Y-%m")
+
+
 def python_volume(path):
     rows = pq.read_table(path, columns=["sent_date", "from_list"]).to_pylist()
     messages = defaultdict(int)
@@ -103,3 +108,31 @@ def test_monthly_volume_keeps_every_row(spark, small_dir):
     total = out.agg(F.sum("messages")).first()[0]
     assert total == spark.read.parquet(os.path.join(small_dir, "mail_export.parquet")).count()
     assert out.where(F.col("month").isNull()).count() == 1
+
+
+def python_spans(path):
+    spans = {}
+    for r in pq.read_table(path, columns=["sent_date", "from_list"]).to_pylist():
+        sender = (r["from_list"] or "").split(",", 1)[0].lower()
+        if r["from_list"] is None or not sender.strip():
+            continue
+        instant = python_instant(r["sent_date"])
+        n, dated, first, last = spans.get(sender, (0, 0, None, None))
+        if instant is not None:
+            t = int(instant.timestamp())
+            dated += 1
+            first = t if first is None else min(first, t)
+            last = t if last is None else max(last, t)
+        spans[sender] = (n + 1, dated, first, last)
+    return spans
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_sender_activity_span_matches_python(spark, data_root, odd_dir, which):
+    data_dir = odd_dir if which == "odd" else os.path.join(data_root, which)
+    out = graph_jobs.sender_activity_span(spark, data_dir).select(
+        "sender", "messages", "dated_messages",
+        F.unix_seconds("first_sent").alias("first"), F.unix_seconds("last_sent").alias("last"))
+    got = {r["sender"]: (r["messages"], r["dated_messages"], r["first"], r["last"])
+           for r in out.collect()}
+    assert got == python_spans(os.path.join(data_dir, "mail_export.parquet"))

@@ -1,6 +1,6 @@
 """Date-header reading and monthly volume, checked against plain Python.
 
-The reference rules below use ``datetime.strptime`` directly, independent of
+The plain-Python rules below use ``datetime.strptime`` directly, independent of
 the Spark patterns, and count months with a dictionary.
 """
 

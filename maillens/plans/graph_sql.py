@@ -151,3 +151,33 @@ UNION ALL SELECT 'to_list', 'string', count(to_list), count(*) FROM mail_export
 UNION ALL SELECT 'message', 'string', count(message), count(*) FROM mail_export"""
 
 PREVIEW_ROWS_SQL = "WITH" + _EXPORT_CTES + "SELECT * FROM m ORDER BY msg_id LIMIT 10"
+
+# The Date text of each export row read as an instant (null when unreadable):
+# weekday and trailing comment removed, then RFC 2822 day-month-year with a
+# zone, or ISO and long US forms read as UTC.  ``sender`` is the lower-cased
+# first From address, null when blank.
+_DATED_EXPORT_CTES = r"""
+norm AS (
+  SELECT from_list,
+         regexp_replace(regexp_replace(regexp_replace(trim(sent_date), '\s*\([^)]*\)\s*$', ''),
+                                       '^[A-Za-z]+,\s*', ''), '\s+', ' ', 'g') AS s
+  FROM mail_export),
+dated AS (
+  SELECT CASE WHEN regexp_matches(lower(split_part(from_list, ',', 1)), '[^\s\x0b\x1c-\x1f]')
+              THEN lower(split_part(from_list, ',', 1)) END AS sender,
+         timezone('UTC', coalesce(
+           try_strptime(s, '%d %b %Y %H:%M:%S %z'), try_strptime(s, '%d %b %Y %H:%M %z'),
+           try_strptime(s || ' +0000', '%Y-%m-%d %H:%M:%S %z'),
+           try_strptime(s || ' +0000', '%Y-%m-%dT%H:%M:%S %z'),
+           try_strptime(s || ' +0000', '%B %d, %Y %I:%M %p %z'),
+           try_strptime(s || ' +0000', '%B %d, %Y %I:%M:%S %p %z'))) AS sent
+  FROM norm)"""
+
+MONTHLY_VOLUME_SQL = "WITH" + _DATED_EXPORT_CTES + """
+SELECT strftime(sent, '%Y-%m') AS month, count(*) AS messages, count(DISTINCT sender) AS senders
+FROM dated GROUP BY 1"""
+
+SENDER_ACTIVITY_SQL = "WITH" + _DATED_EXPORT_CTES + """
+SELECT sender, count(*) AS messages, count(sent) AS dated_messages,
+       min(sent) AS first_sent, max(sent) AS last_sent
+FROM dated WHERE sender IS NOT NULL GROUP BY sender"""

@@ -112,6 +112,8 @@ ORACLES = [
     ("address_degrees", S.ADDRESS_DEGREES_SQL),
     ("reciprocal_pairs", S.RECIPROCAL_PAIRS_SQL),
     ("sender_message_counts", S.SENDER_MESSAGE_COUNTS_SQL),
+    ("monthly_message_volume", S.MONTHLY_VOLUME_SQL),
+    ("sender_activity_span", S.SENDER_ACTIVITY_SQL),
     ("central_correspondent_profile", S.CENTRAL_PROFILE_SQL),
     ("address_case_variants", S.CASE_VARIANTS_SQL),
     ("duplicate_messages", S.DUPLICATE_MESSAGES_SQL),
@@ -126,7 +128,8 @@ def test_graph_jobs_match_sql(spark, small_dir, name, sql):
 
 
 @pytest.mark.parametrize("name", ["build_edges", "sender_message_counts", "address_case_variants",
-                                  "duplicate_messages", "top_central_correspondents"])
+                                  "duplicate_messages", "top_central_correspondents",
+                                  "monthly_message_volume", "sender_activity_span"])
 def test_graph_jobs_on_odd_rows(spark, odd_dir, name):
     sql = dict(ORACLES)[name]
     assert_same(getattr(G, name)(spark, odd_dir), duck(odd_dir), sql)

@@ -137,7 +137,7 @@ def _lists(entries: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """(doc, start, windows): runs of windows whose words also start earlier.
 
-    ``docs`` has columns id (long, unique, never null) and text.
+    ``docs`` has columns id (long) and text, and any others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -151,7 +151,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
     blocks = _compare(docs.mapInArrow(index, ENTRY_SCHEMA)).checkpoint()
     mixed = _lists(blocks.where("mixed and not repeated"))
-    windows = docs.join(mixed, docs["id"] == mixed["doc"], "left").select("id", "text", "spans")
+    # All columns stay, so that this join and the last one share one shuffle of the texts.
+    windows = docs.join(mixed, docs["id"] == mixed["doc"], "left").drop("doc")
     alone = _compare(windows.mapInArrow(look_up, ENTRY_SCHEMA)).where("repeated")
     return blocks.where("repeated").select("doc", "start", "windows").union(
         alone.select("doc", "start", "windows"))
@@ -163,54 +164,68 @@ def _arrays(column: pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
+def _without(words: Words, document: int, pairs: np.ndarray, width: int) -> tuple[int, bytes | None]:
+    """Number of removed words of a document, and what is left of its text if any were."""
+    low, high = words.first[document], words.first[document + 1]
+    size = high - low
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, np.minimum(pairs[::2], size), 1)
+    np.add.at(edges, np.minimum(pairs[::2] + pairs[1::2] + width - 1, size), -1)
+    removed = np.cumsum(edges)[:-1] > 0
+    if not removed.any():
+        return 0, None
+    turns = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2) + low
+    limits = np.append(words.starts[low:high], words.ends[high - 1])
+    cuts = limits[turns - low].ravel()
+    kept = np.concatenate([limits[:1], cuts, limits[-1:]]).reshape(-1, 2)
+    return int(removed.sum()), b"".join(words.data[i:j].tobytes() for i, j in kept)
+
+
 def _kept(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each document's number of words, number removed, and kept text."""
+    """Each document's number of words, number removed, and text without them."""
     for batch in batches:
         for piece in slices(batch, "text", SLICE_BYTES):
-            sizes, removed, texts = [], [], []
-            spans = _arrays(pc.fill_null(piece.column("spans"), pa.scalar([], pa.list_(pa.int32()))))
-            for text, pairs in zip(piece.column("text"), spans, strict=True):
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
-                sizes.append(len(words))
-                edges = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edges, np.minimum(pairs[::2], len(words)), 1)
-                np.add.at(edges, np.minimum(pairs[::2] + pairs[1::2] + width - 1, len(words)), -1)
-                keep = np.cumsum(edges)[:-1] == 0
-                removed.append(len(words) - int(keep.sum()))
-                texts.append(b" ".join(w for w, k in zip(words, keep.tolist(), strict=True) if k)
-                             if removed[-1] else b" ".join(words))
-            yield pa.record_batch(
-                [piece.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(texts, pa.binary()).cast(pa.string())],
-                names=["id", "n_words", "n_removed", "kept_text"])
+            words = split_words(piece.column("text"))
+            removed, texts = np.zeros(piece.num_rows, np.int64), piece.column("text").to_pylist()
+            for i in np.flatnonzero(pc.is_valid(piece.column("spans")).to_numpy(zero_copy_only=False)):
+                pairs = piece.column("spans")[int(i)].values.to_numpy().astype(np.int64)
+                removed[i], left = _without(words, i, pairs, width)
+                texts[i] = texts[i] if left is None else left.decode("utf-8", "surrogatepass")
+            yield pa.record_batch([piece.column("row"), pa.array(np.diff(words.first), pa.int64()), pa.array(removed),
+                                   pa.array(texts, pa.string())], names=["row", "n_words", "n_removed", "text"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              window_words: int = WINDOW_WORDS) -> DataFrame:
-    """(id, n_words, n_removed, kept_text): each text without passages that stand earlier.
+    """Rows whose text lacks the passages that stand earlier, with n_words and n_removed.
 
     Words end at ASCII white space and are compared unchanged.  A window is
     ``window_words`` consecutive words of one document.  Each word covered by a
     window is removed if the same window starts earlier: in a document with a
     smaller id, or before it in the same document.  Windows are judged on the
-    input, not on what is left.  Kept words are joined by one space.
+    input, not on what is left.  White space between kept words stays; texts of
+    which nothing is removed are returned as they are.
 
     Null and empty texts have no words; texts shorter than a window are kept.
     ``id_col`` holds integers that name a document once.  A row stored several
     times counts as one document, and each copy is returned.  If an id names
     several texts, word positions found in one are removed in all.  Rows with a
-    null id keep all words and are not compared.  Other columns are not read.
+    null id keep all words and are not compared.  Other columns are carried
+    along, but for n_words and n_removed, which are replaced.
     """
-    named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    carried = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
+    named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
+                        F.struct(*carried).alias("row"))
     spans = _lists(repeated_spans(named, window_words))
-    joined = named.join(spans, named["id"] == spans["doc"], "left").select("id", "text", "spans")
-    return joined.mapInArrow(lambda batches: _kept(batches, window_words),
-                             "id long, n_words long, n_removed long, kept_text string"
-                             ).withColumnRenamed("id", id_col)
+    joined = named.join(spans, named["id"] == spans["doc"], "left")
+    schema = f"row {named.schema['row'].dataType.simpleString()}, n_words long, n_removed long, text string"
+    cut = joined.mapInArrow(lambda batches: _kept(batches, window_words), schema)
+    return cut.select("row.*", F.col("text").alias(text_col), "n_words", "n_removed")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words, removed words and the SHA-256 of the kept text of every document."""
-    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256)
-                       .alias("kept_sha256"))
+    """Words, removed words and the SHA-256 of the kept words of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = remove_repeated_passages(docs)
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))

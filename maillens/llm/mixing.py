@@ -22,9 +22,10 @@ SEED = 20_231
 RANK_SLICES = 16_384
 
 
-def word_count(text: str | Column) -> Column:
+def word_count(text: Column) -> Column:
     """Number of words (runs of characters other than ASCII white space); null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    parts = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    return F.greatest(F.size(parts), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, share: float = 1.0,

@@ -93,3 +93,16 @@ def list_empty_files(spark: SparkSession, path: str) -> list[str]:
         if st.getLen() == 0:
             out.append(st.getPath().toString())
     return out
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file unless it exists; tells whether this call wrote it."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        return False
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True

@@ -96,10 +96,13 @@ def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and its successor are.
 
     The edited copy ends in the beginning of the next document, which replaces
-    a quarter of the text.
+    a quarter of the text.  Documents without an id have no successor and are
+    left out.
     """
     ensure_checkpoint_dir(spark)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The filter stands here so that both joins below share one shuffle of the texts.
+    docs = read_table(spark, data_dir, "documents").where("doc_id is not null").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = next_ids(docs.select(F.col("doc_id").alias("id"), F.length("text").alias("size"))).checkpoint()
     # Each document hands its beginning to the one before it.
     wanted = order.select(F.col("next_id").alias("of"), F.col("id").alias("before"), F.expr("size div 4").alias("part"))

@@ -28,16 +28,20 @@ def _col(c: str | Column) -> Column:
 
 
 def header_block(text: str | Column) -> Column:
-    """The header block, with a leading LF so every line starts after one."""
-    return F.regexp_extract(F.concat(F.lit("\n"), _col(text)), _BLOCK, 1)
+    """The header block with one header per line, each after an LF.
+
+    Continuation lines are joined to their header here, once, so that a header
+    folded over any number of lines is matched as a single one.
+    """
+    block = F.regexp_extract(F.concat(F.lit("\n"), _col(text)), _BLOCK, 1)
+    return F.regexp_replace(block, r"\r?\n(?=[ \t])", "")
 
 
 def header_value(block: Column, name: str) -> Column:
     """The first ``name`` header of a block (from ``header_block``), or null."""
-    pattern = rf"(?i)\n{re.escape(name)}:([^\n]*(?:\n[ \t][^\n]*)*)"
+    pattern = rf"(?i)\n{re.escape(name)}:([^\n]*)"
     first = F.get(F.regexp_extract_all(block, F.lit(pattern), 1), 0)
-    unfolded = F.regexp_replace(first, r"[\r\n]", "")
-    return F.regexp_replace(unfolded, r"^\s+|\s+\z", "")
+    return F.btrim(F.translate(first, "\r", ""), F.lit(" \t\n\x0b\f"))
 
 
 def extract_headers(raw: str | Column, names=("Date", "From", "To")) -> list[Column]:

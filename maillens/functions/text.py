@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 # Python's notion of white space (``str.isspace``): Unicode White_Space plus
 # the four ASCII information separators.
 WHITE_SPACE = r"\s\x{1C}-\x{1F}"
+# The same characters one by one: those Python's str.isspace accepts.
+WHITE_SPACE_CHARACTERS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 NON_BLANK = rf"(?U)[^{WHITE_SPACE}]"
 
 # Line boundaries of ``str.splitlines``.
@@ -96,8 +98,7 @@ def join_lines(c: str | Column) -> Column:
     inside a piece stay.  Null gives null.
     """
     pieces = F.split(_col(c), rf"{LINE_BREAK}| {{2}}", -1)
-    trimmed = F.transform(
-        pieces, lambda p: F.regexp_replace(p, rf"(?U)^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", ""))
+    trimmed = F.transform(pieces, lambda p: F.btrim(p, F.lit(WHITE_SPACE_CHARACTERS)))
     return F.array_join(F.filter(trimmed, lambda p: F.length(p) > 0), " ")
 
 

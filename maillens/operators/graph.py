@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maillens.session import ensure_checkpoint_dir
 from maillens.functions.dates import sent_instant, utc_month
 from maillens.functions.text import is_non_blank
 from maillens.operators.rows import with_row_index
@@ -95,11 +96,13 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 def adjacency(edges: DataFrame) -> DataFrame:
     """Distinct edges with their sender's out-degree (flat rows, no arrays).
 
-    The degree table has one row per sender; the equi-join on ``src`` is left
-    to adaptive execution, which splits a skewed sender's partition.
+    The degree table has one row per sender.  Both sides are checkpointed: the
+    edges are built once, and the join shuffles two plain tables, which lets
+    adaptive execution split the partition of a hot sender.
     """
-    pairs = distinct_edges(edges)
-    degrees = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = distinct_edges(edges).checkpoint()
+    degrees = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).checkpoint()
     return pairs.join(degrees, "src").select("src", "dst", "out_degree")
 
 

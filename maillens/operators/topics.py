@@ -344,9 +344,15 @@ def label_topics(topics: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def topic_mixture(model: LDAModel, features: DataFrame) -> DataFrame:
-    """``(msg_id, topic, share)`` from the model's topic proportions."""
+    """``(msg_id, topic, share)`` from the model's topic proportions.
+
+    The model gives zeros to a message without any vocabulary term.  Nothing
+    speaks for one topic over another there, so each gets an equal share.
+    """
     scored = model.transform(features).select(
         "msg_id", vector_to_array("topicDistribution").alias("_d"))
+    even = F.transform("_d", lambda _: 1.0 / F.size("_d"))
+    scored = scored.withColumn("_d", F.when(F.exists("_d", lambda share: share > 0), F.col("_d")).otherwise(even))
     return scored.select("msg_id", F.posexplode("_d").alias("topic", "share")).select(
         "msg_id", F.col("topic").cast("int"), "share")
 

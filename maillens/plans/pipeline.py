@@ -18,10 +18,15 @@ from maillens.sources import tables
 
 
 def parsed_archive(raw: DataFrame) -> DataFrame:
-    """Parse every raw file once; ``msg_id`` numbers files in path order."""
-    parsed = M.parse_messages(raw, keep=("path",))
-    return rows.with_row_index(parsed, ["path"], name="msg_id").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    """Parse every raw file once; ``msg_id`` numbers files in path order.
+
+    Numbering reads its input twice (to find the ranges of paths, then to sort
+    it), so the parsed rows are persisted until it is done.
+    """
+    parsed = M.parse_messages(raw, keep=("path",)).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = rows.with_row_index(parsed, ["path"], name="msg_id").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed.unpersist()
+    return numbered
 
 
 def archive_ranks(messages: DataFrame, iterations: int = 20, n: int = 100) -> DataFrame:

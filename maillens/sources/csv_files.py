@@ -201,13 +201,13 @@ def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     part file is written beside the target and moved into place.
     """
     spark = df.sparkSession
+    if fs.exists(spark, path):  # told before the work that leads to the result
+        raise FileExistsError(path)
     staging = path.rstrip("/") + ".parts"
     df.coalesce(1).write.mode("overwrite").options(**_WRITE_OPTIONS).option("sep", sep).csv(staging)
     parts = [p for p in fs.list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(spark, path):
-        raise FileExistsError(path)
     fs.rename(spark, parts[0], path)
     fs.delete_own(spark, staging)
 
@@ -221,7 +221,3 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     """``(line, email, pagerank)``: line is the 1-based data line number."""
     rows = with_file_position(read_csv(spark, path, RANKS_FILE_SCHEMA), "line")
     return rows.select((F.col("line") + 1).cast("int").alias("line"), "email", "pagerank")
-
-
-def folder(base: str, name: str) -> str:
-    return join_path(base, name)

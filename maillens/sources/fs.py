@@ -83,18 +83,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def list_empty_files(spark: SparkSession, path: str) -> list[str]:
-    """Qualified paths of the zero-length files below a folder."""
+def list_skipped_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths, relative to a folder, of the files below it that Spark's file sources skip.
+
+    These are empty files and those of which some name starts with '_' or '.'.
+    """
     fs, p = _fs_and_path(spark, path)
+    prefix = fs.makeQualified(p).toString().rstrip("/") + "/"
     out = []
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        if st.getLen() == 0:
-            out.append(st.getPath().toString())
+        name = st.getPath().toString().removeprefix(prefix)
+        if st.getLen() == 0 or any(part[0] in "_." for part in name.split("/")):
+            out.append(name)
     return out
 
 
+def copy_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file within or between file systems."""
+    source, src_path = _fs_and_path(spark, src)
+    target, dst_path = _fs_and_path(spark, dst)
+    util = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+    util.copy(source, src_path, target, dst_path, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small text file unless it exists; tells whether this call wrote it."""
     fs, p = _fs_and_path(spark, path)

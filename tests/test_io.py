@@ -65,6 +65,9 @@ def test_eml_folder_keeps_every_file(spark, tmp_path):
     root = tmp_path / "mail"
     files = {"box/in/1.eml": b"From: a@x.com\r\n\r\nhi \xff\xfe\r\n",
              "box/in/empty.eml": b"",
+             "box/in/_a.eml": b"From: c@x.com\n\nunderscore\n",
+             "box/.old/f.b.eml": b"dot \xff",
+             "box/_none.eml": b"",
              "box/other/2.eml": b"To: b@y.org\n\nbody\n"}
     for rel, data in files.items():
         os.makedirs(os.path.dirname(root / rel), exist_ok=True)

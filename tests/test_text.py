@@ -6,6 +6,7 @@ import mail_rules as R
 import pytest
 from pyspark.sql import functions as F
 
+from maillens.functions import headers as H
 from maillens.functions import text as T
 
 
@@ -117,3 +118,12 @@ def test_strip_html_matches_rule_on_pages(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet").select("page_id", "html")
     for r in pages.select("html", T.strip_html("html").alias("t")).collect():
         assert r["t"] == R.strip_html(r["html"])
+
+
+def test_long_white_space_and_folded_headers(spark):
+    # Both texts are made up for the test.
+    folded = "From: a@x.com\nTo: " + ",\n\t".join(f"p{i}@x.com" for i in range(50_000)) + "\n\nbody"
+    rows = spark.createDataFrame([("a" + "\t" * 1_000_000 + "b", bytearray(folded, "ascii"))], "text string, raw binary")
+    line, to = rows.select(T.join_lines("text"), H.extract_headers("raw")[2]).first()
+    assert len(line) == 1_000_002
+    assert to.startswith("p0@x.com,\tp1@x.com") and to.count("@") == 50_000

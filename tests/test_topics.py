@@ -128,3 +128,15 @@ def test_report_laws(spark, small_dir):
         assert [vocab[i] for i in r["term_indices"]] == r["topic_desc"]
         assert not set(r["topic_desc"]) & set(tp.STOP_WORDS)
         assert all(0 < w <= 1 for w in r["term_weights"])
+
+
+def test_messages_without_terms_get_equal_shares(spark):
+    content = spark.createDataFrame(
+        [(0, "ledger invoice ledger"), (1, "river forest river"), (2, ""), (3, "the and of")], "msg_id long, message string")
+    lexicon = spark.createDataFrame([("ledger",)], "lemma string")
+    corpus = J.TopicCorpus(content, lexicon, spark.createDataFrame([], "form string, lemma string"))
+    shares = {}
+    for row in tp.topic_mixture(corpus.model(2), corpus.features).collect():
+        shares.setdefault(row.msg_id, []).append(row.share)
+    assert shares[2] == shares[3] == [0.5, 0.5]
+    assert all(sum(s) == pytest.approx(1) and min(s) > 0 for s in shares.values())

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maillens.llm.word_arrays import carried
 from maillens.session import ensure_checkpoint_dir
 from maillens.sources.tables import read_table
 
@@ -93,20 +94,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // automaton_bytes + 1
     kept = [c for c in keep or docs.columns if c not in ("n_words", "hit_words", "hit_items")]
-    found = docs.select(F.struct(*kept).alias("row"), F.col(text_col).cast("string").alias("text"),
+    found = docs.select(F.struct(*(c for c in kept if c != text_col)).alias("row"), F.col(text_col).cast("string").alias("text"),
                         F.lit(0).cast("long").alias("n_words"), F.lit([]).cast("array<int>").alias("hit_words"),
                         F.lit([]).cast("array<string>").alias("hit_items"))
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
-        scan = _scanner(docs.sparkSession.sparkContext.broadcast([tuple(x) for x in part]), window_words, k + 1 == passes)
+        scan = _scanner(docs.sparkSession.sparkContext.broadcast([tuple(x) for x in part]), window_words,
+                        drop_text=k + 1 == passes and text_col not in kept)
         found = found.mapInArrow(scan, found.schema)
         if k + 1 < passes:
             found = found.checkpoint()
-    return found.select("row.*", "n_words", "hit_words", "hit_items")
+    return found.select(*carried(kept, text_col), "n_words", "hit_words", "hit_items")
 
 
-def _scanner(items: Broadcast, window_words: int, last: bool) -> Callable:
-    """Adds the hits of some benchmark items to those found so far; the last scan drops the text."""
+def _scanner(items: Broadcast, window_words: int, drop_text: bool) -> Callable:
+    """Adds the hits of some benchmark items to those found so far."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_automaton(items.value, window_words)
         for batch in batches:
@@ -116,7 +118,7 @@ def _scanner(items: Broadcast, window_words: int, last: bool) -> Callable:
                 sizes.append(n_words)
                 hits.append(sorted({*places.as_py(), *more_places}))
                 owners.append(sorted({*named.as_py(), *more_named}))
-            texts = pa.nulls(batch.num_rows, pa.string()) if last else batch.column("text")
+            texts = pa.nulls(batch.num_rows, pa.string()) if drop_text else batch.column("text")
             yield pa.record_batch(
                 [batch.column("row"), texts, pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())),
                  pa.array(owners, pa.list_(pa.string()))], names=batch.schema.names)

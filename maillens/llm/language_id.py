@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maillens.llm.word_arrays import slices
+from maillens.llm.word_arrays import carried, slices
 from maillens.sources.tables import read_table
 
 # The labelled sample of a language: so many rows, with so many characters of each.
@@ -29,7 +29,7 @@ UNKNOWN = "und"
 
 # Texts are parsed in pieces of this length, all pieces of a slice side by side.
 PIECE_BYTES = 512
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -164,7 +164,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_col: str = "text"
     learned.  Repeated rows are predicted alike.
     """
     kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).cast("string").alias("text"),
+    rows = docs.select(F.struct(*(c for c in kept if c != text_col)).alias("row"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("known"))
     shared = docs.sparkSession.sparkContext.broadcast(list(vars(model).values()) if model else None)
 
@@ -180,11 +180,12 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_col: str = "text"
                     scores = np.where(known, 1 - low[:, 0] / np.maximum(low[:, 1], 1e-9), 0.0)
                     languages = [model.languages[best] if k else UNKNOWN
                                  for best, k in zip(bits.argmin(axis=1), known, strict=True)]
-                yield pa.record_batch([piece.column("row"), pa.array(languages, pa.string()), pa.array(scores)],
-                                      names=["row", "lang_pred", "score"])
+                texts = piece.column("text") if text_col in kept else pa.nulls(piece.num_rows, pa.string())
+                yield pa.record_batch([piece.column("row"), texts, pa.array(languages, pa.string()), pa.array(scores)],
+                                      names=["row", "text", "lang_pred", "score"])
 
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(run, schema).select("row.*", "lang_pred", "score")
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double"
+    return rows.mapInArrow(run, schema).select(*carried(kept, text_col), "lang_pred", "score")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -26,8 +26,8 @@ from maillens.sources.tables import read_table
 
 WINDOW_WORDS = 20
 GROUP_WORDS = 5
-SLICE_BYTES = 4 << 20
-ENTRIES_AT_ONCE = 1 << 20
+SLICE_BYTES = 1 << 20
+ENTRIES_AT_ONCE = 1 << 18
 
 # What is known of an entry: its words stand earlier, or not yet.
 OPEN, REPEATED = 0, 1
@@ -99,10 +99,18 @@ def _settle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 def _entries(batches: Iterator[pa.RecordBatch], width: int,
              find: Callable[[Words, pa.RecordBatch], tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    """Entries of all documents; ``find`` gives hash, place, first word and windows of each."""
+    """Entries of all documents that have an id and, if the column is there, spans.
+
+    ``find`` gives hash, place, first word and windows of each entry.
+    """
     parts, held = [], 0
     for batch in batches:
-        for piece in slices(batch.filter(pc.is_valid(batch.column("id"))), "text", SLICE_BYTES):
+        for piece in slices(batch, "text", SLICE_BYTES):
+            piece = piece.filter(pc.is_valid(piece.column("id")))
+            if "spans" in piece.schema.names:
+                piece = piece.filter(pc.is_valid(piece.column("spans")))
+            if not piece.num_rows:
+                continue
             words = split_words(piece.column("text"))
             found, place, first, count = find(words, piece)
             of = np.searchsorted(words.first, first, side="right") - 1
@@ -145,8 +153,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         return _entries(batches, window_words, lambda words, _: _blocks(words, window_words))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = (b.filter(pc.is_valid(b.column("spans"))) for b in batches)
-        return _entries((b for b in listed if b.num_rows), window_words,
+        return _entries(batches, window_words,
                         lambda words, piece: _windows(words, _arrays(piece.column("spans")), window_words))
 
     blocks = _compare(docs.mapInArrow(index, ENTRY_SCHEMA)).checkpoint()

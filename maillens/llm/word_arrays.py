@@ -13,6 +13,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Bytes that end a word: space and the controls \t \n \v \f \r.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -36,6 +38,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def carried(columns: list[str], text_col: str) -> list[Column]:
+    """Columns that went through an Arrow step as its ``text`` and a struct ``row`` of the others."""
+    return [F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in columns]
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``max_bytes`` of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

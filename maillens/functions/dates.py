@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from maillens.functions.text import WHITE_SPACE_CHARACTERS
+
 # Patterns tried in order, after the weekday and any trailing comment are
 # removed.  Zone-less shapes get " +0000" appended before matching.
 ZONED_PATTERNS = ("d MMM yyyy HH:mm:ss Z", "d MMM yyyy HH:mm Z")
@@ -39,6 +41,21 @@ def sent_instant(date_text: str | Column) -> Column:
     return F.coalesce(*zoned, *zoneless)
 
 
+# The shapes mailers write most: RFC 2822 with seconds and a zone, ISO and the long form.
+COMMON_DATE = (r"(?i)^(([a-z]+, *)?\d{1,2} [a-z]{3} \d{4} \d\d:\d\d:\d\d [+-]\d{4}( *\([^()]*\))?"
+               r"|\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+               r"|[a-z]+, [a-z]+ \d{1,2}, \d{4} \d\d:\d\d [ap]m)$")
+
+
+def header_instant(date_text: str | Column) -> Column:
+    """Like ``sent_instant``, but null for all but the three shapes of ``COMMON_DATE``.
+
+    Case and outer white space do not matter.
+    """
+    s = F.btrim(_col(date_text), F.lit(WHITE_SPACE_CHARACTERS))
+    return F.when(s.rlike(COMMON_DATE), sent_instant(s))
+
+
 def utc_month(instant: str | Column, session_time_zone: str) -> Column:
     """``yyyy-MM`` of the instant on the UTC calendar.
 

@@ -54,8 +54,8 @@ def parse_messages(raw: DataFrame, keep: Sequence[str] = ("path",),
     ``date`` (null when missing), ``from_addrs`` and ``to_addrs`` (address
     matches, [] when missing) and ``message``: the decoded subject, one space
     and the body after HTML stripping, line joining, punctuation blanking and
-    non-ASCII deletion.  ``extra`` may name ``body`` and ``has_html`` to keep
-    the MIME fields as well.
+    non-ASCII deletion.  ``extra`` may name ``body``, ``has_html`` and
+    ``errors`` to keep the MIME fields as well.
     """
     h = with_headers(raw, keep, ("Date", "From", "To", "Subject"))
     parsed = h.select(*keep, "date",
@@ -114,6 +114,21 @@ def html_only_messages(raw: DataFrame) -> DataFrame:
         "path", "subject")
 
 
+def parse_errors(parsed: DataFrame) -> DataFrame:
+    """``(path, error, body_chars)``: each kind of damage of a parsed message.
+
+    ``parsed`` has ``body`` and ``errors``.  ``body_chars`` is the length of the
+    text that survived.
+    """
+    return parsed.select("path", F.explode("errors").alias("error"), F.length("body").cast("long").alias("body_chars"))
+
+
+def attachment_inventory(raw: DataFrame) -> DataFrame:
+    """One row per file attached to a message, with name, type, size and digest."""
+    return raw.select("path", "raw").mapInPandas(
+        mime.attachment_rows, "path string, part_no int, filename string, content_type string, size_bytes long, sha256 string")
+
+
 def duplicate_raw_files(raw: DataFrame) -> DataFrame:
     """Groups of two or more non-empty files with byte-equal contents.
 

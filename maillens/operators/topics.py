@@ -13,6 +13,7 @@ then ``IDF``), entirely in the JVM.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maillens.functions.text import drop_stopwords, tokenize
+from maillens.session import ensure_checkpoint_dir
 
 # Stop words: 122 English function words and 39 markup and web words, the
 # entries of the archive tool's list that a token of three or more letters
@@ -248,11 +250,16 @@ def vocabulary(tokens_long: DataFrame, size: int = 1000) -> DataFrame:
                       "term", "term_count")
 
 
-def term_counts(tokens_long: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(msg_id, term_id, tf)`` for vocabulary terms present in a message."""
-    terms = F.broadcast(vocab.select(F.col("term").alias("word"), "term_id"))
-    return (tokens_long.join(terms, "word")
-            .groupBy("msg_id", "term_id").agg(F.count(F.lit(1)).alias("tf")))
+def term_counts(lemmatized: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """``(msg_id, term_id, tf)`` for vocabulary terms present in a message.
+
+    A message's tokens stand in one row, so they are counted there.
+    """
+    if not terms:
+        return lemmatized.select("msg_id", F.lit(0).alias("term_id"), F.lit(0).cast("long").alias("tf")).limit(0)
+    counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="words", outputCol="counts")
+    counts = counter.transform(lemmatized).select("msg_id", F.posexplode(vector_to_array("counts")).alias("term_id", "tf"))
+    return counts.where("tf > 0").select("msg_id", "term_id", F.col("tf").cast("long").alias("tf"))
 
 
 def term_idf(counts: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
@@ -343,18 +350,49 @@ def label_topics(topics: DataFrame, vocab: DataFrame) -> DataFrame:
                    F.array().cast("array<string>")).alias("topic_desc"))
 
 
-def topic_mixture(model: LDAModel, features: DataFrame) -> DataFrame:
-    """``(msg_id, topic, share)`` from the model's topic proportions.
+def topic_mixture(model: LDAModel, features: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
+    """``keep``, ``topic`` and ``share`` from the model's topic proportions.
 
     The model gives zeros to a message without any vocabulary term.  Nothing
     speaks for one topic over another there, so each gets an equal share.
     """
     scored = model.transform(features).select(
-        "msg_id", vector_to_array("topicDistribution").alias("_d"))
+        *keep, vector_to_array("topicDistribution").alias("_d"))
     even = F.transform("_d", lambda _: 1.0 / F.size("_d"))
     scored = scored.withColumn("_d", F.when(F.exists("_d", lambda share: share > 0), F.col("_d")).otherwise(even))
-    return scored.select("msg_id", F.posexplode("_d").alias("topic", "share")).select(
-        "msg_id", F.col("topic").cast("int"), "share")
+    return scored.select(*keep, F.posexplode("_d").alias("topic", "share")).select(
+        *keep, F.col("topic").cast("int"), "share")
+
+
+def search(lemmatized: DataFrame, phrases: dict[str, list[str]], n_docs: int, k: int = 20) -> DataFrame:
+    """``(phrase, position, msg_id, score)``: the ``k`` best messages of each phrase.
+
+    ``phrases`` maps each phrase to its terms.  A message matches if it holds
+    all of them; its score is the sum of term count times IDF, rounded to nine
+    decimals.  Equal scores are ordered by id.  Messages are read once for all
+    phrases, and only the counts of searched terms are kept.
+    """
+    ensure_checkpoint_dir(lemmatized.sparkSession)
+    terms = sorted({term for needed in phrases.values() for term in needed})
+    phrases = {phrase: needed for phrase, needed in phrases.items() if needed}
+    if not phrases:
+        return lemmatized.sparkSession.createDataFrame([], "phrase string, position int, msg_id long, score double")
+    hits = lemmatized.select("msg_id", F.filter("words", lambda w: w.isin(terms)).alias("words")).where("size(words) > 0")
+    counts = hits.select("msg_id", *[(F.size("words") - F.size(F.array_remove("words", term))).alias(f"tf{i}")
+                                     for i, term in enumerate(terms)]).checkpoint()
+    doc_freq = counts.agg(*[F.count(F.when(F.col(f"tf{i}") > 0, 1)) for i in range(len(terms))]).first()
+    idf = {term: math.log((n_docs + 1) / (doc_freq[i] + 1)) for i, term in enumerate(terms)}
+
+    def score(phrase: str) -> Column:
+        places = [terms.index(term) for term in phrases[phrase]]
+        total = sum((F.col(f"tf{i}") * idf[terms[i]] for i in places), F.lit(0.0))
+        return F.when(F.least(*[F.col(f"tf{i}") for i in places], F.lit(1)) > 0, F.struct(
+            F.lit(phrase).alias("phrase"), F.round(total, 9).alias("score")))
+
+    found = counts.select("msg_id", F.explode(F.array(*[score(phrase) for phrase in phrases])).alias("hit")).where(
+        "hit is not null").select("msg_id", "hit.*")
+    best = top_k_per_group(found, "phrase", [F.desc("score"), F.asc("msg_id")], k, spread_by="msg_id")
+    return best.select("phrase", F.col("rank").alias("position"), "msg_id", "score")
 
 
 def top_k_per_group(df: DataFrame, group: str, order: Sequence, k: int,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maillens.functions.text import is_non_blank
-from maillens.operators import graph, pagerank as pr, rows, sketches
+from maillens.operators import communities, graph, pagerank as pr, rows, sketches
 from maillens.session import scratch_path
 from maillens.sources import tables
 
@@ -180,6 +180,11 @@ def address_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.address_case_variants(tables.mail_export(spark, data_dir))
 
 
+def correspondent_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every address of the export's graph."""
+    return communities.correspondent_communities(_edges(spark, data_dir))
+
+
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export rows equal in all four columns, with copies and first id."""
     msgs = numbered_export(spark, data_dir)

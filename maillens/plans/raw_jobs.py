@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maillens.functions import text as T
-from maillens.operators import messages as M, rows
+from maillens.operators import messages as M, rows, threads
 from maillens.session import join_path, scratch_path
 from maillens.sources import tables
 
@@ -59,6 +59,36 @@ def quarantine_unparseable_files(spark: SparkSession, data_dir: str,
     return spark.read.parquet(side)
 
 
+def parse_error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse all mail, damaged messages included, and report the damage.
+
+    Writes the tables ``messages`` and ``errors`` below ``out_dir`` (a new
+    folder by default) and returns the second.  Each file is parsed once.
+    """
+    out = out_dir or scratch_path(spark, "parsed")
+    passing, _ = M.split_quarantine(_raw(spark, data_dir))
+    M.parse_messages(passing, extra=("body", "errors")).write.parquet(join_path(out, "messages"))
+    M.parse_errors(spark.read.parquet(join_path(out, "messages"))).write.parquet(join_path(out, "errors"))
+    return spark.read.parquet(join_path(out, "errors"))
+
+
+def attachment_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.attachment_inventory(_raw(spark, data_dir))
+
+
+def _thread_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rows.spread(tables.thread_mail(spark, data_dir), "path")
+
+
+def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return threads.thread_sizes(_thread_mail(spark, data_dir))
+
+
+def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each correspondent answered, and the median delay."""
+    return threads.median_delays(threads.reply_delays(_thread_mail(spark, data_dir)))
+
+
 def mailbox_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mailbox_parse_summary(_raw(spark, data_dir))
 

@@ -7,6 +7,7 @@ builds each one once and persists what later steps reuse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import LDAModel
@@ -14,6 +15,7 @@ from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maillens.functions.dates import header_instant, utc_month
 from maillens.operators import graph, rows, topics as tp
 from maillens.plans.graph_jobs import numbered_export
 from maillens.sources import tables
@@ -72,7 +74,7 @@ class TopicCorpus:
 
     @property
     def counts(self) -> DataFrame:
-        return self._memo("counts", lambda: tp.term_counts(self.lemmas_long, self.vocab))
+        return self._memo("counts", lambda: tp.term_counts(self.lemmatized, self.terms))
 
     @property
     def n_docs(self) -> int:
@@ -191,7 +193,7 @@ def sender_topic_profile(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     msgs = numbered_export(spark, data_dir)
     corpus = corpus_of(spark, data_dir, msgs)
     senders = graph.message_senders(msgs)
-    shares = corpus.mixture(k).join(senders, "msg_id")
+    shares = tp.topic_mixture(corpus.model(k), corpus.features.join(senders, "msg_id"), ("sender",))
     means = shares.groupBy("sender", "topic").agg(F.avg("share").alias("mean_share"),
                                                   F.count(F.lit(1)).alias("messages"))
     best = means.groupBy("sender").agg(
@@ -201,6 +203,35 @@ def sender_topic_profile(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
                        F.col("b.mean_share").alias("mean_share"))
 
 
+def topic_trends_by_month(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Each topic's mean share of the messages of every UTC calendar month.
+
+    Messages without a readable date take part in the fit but in no month.
+    """
+    msgs = numbered_export(spark, data_dir)
+    corpus = corpus_of(spark, data_dir, msgs)
+    months = msgs.select("msg_id", utc_month(
+        header_instant("sent_date"), spark.conf.get("spark.sql.session.timeZone")).alias("month")).where("month is not null")
+    shares = tp.topic_mixture(corpus.model(k), corpus.features.join(months, "msg_id"), ("month",))
+    return shares.groupBy("month", "topic").agg(F.count("*").alias("messages"), F.avg("share").alias("mean_share"))
+
+
+SEARCH_PHRASES = ("court subpoena", "Budget audits", "hotel flight itinerary", "wedding photos")
+
+
+def search_messages(spark: SparkSession, data_dir: str, phrases: Sequence[str] = SEARCH_PHRASES,
+                    k: int = 20) -> DataFrame:
+    """The ``k`` messages that match each search phrase best.
+
+    Phrases go through the same cleaning and lemmas as messages, so case, word
+    order and repeated words do not matter.
+    """
+    corpus = export_corpus(spark, data_dir)
+    asked = spark.createDataFrame(list(enumerate(phrases)), "msg_id long, message string")
+    terms = TopicCorpus(asked, corpus.lexicon, corpus.exceptions).lemmatized.collect()
+    return tp.search(corpus.lemmatized, {phrases[r["msg_id"]]: sorted(set(r["words"])) for r in terms}, corpus.n_docs, k)
+
+
 def top_terms_per_sender(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each sender's ``k`` most used tokens after cleaning and lemmas."""
     msgs = numbered_export(spark, data_dir)

@@ -34,6 +34,11 @@ RAW_MAIL_SCHEMA = T.StructType([
     T.StructField("raw", T.BinaryType()),
 ])
 
+THREAD_MAIL_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("raw", T.BinaryType()),
+])
+
 LEXICON_SCHEMA = T.StructType([T.StructField("lemma", T.StringType())])
 
 EXCEPTIONS_SCHEMA = T.StructType([
@@ -45,6 +50,7 @@ SCHEMAS = {
     "mail_export": MAIL_EXPORT_SCHEMA,
     "edge_file": EDGE_FILE_SCHEMA,
     "raw_mail": RAW_MAIL_SCHEMA,
+    "thread_mail": THREAD_MAIL_SCHEMA,
     "noun_lexicon": LEXICON_SCHEMA,
     "noun_exceptions": EXCEPTIONS_SCHEMA,
 }
@@ -70,6 +76,10 @@ def raw_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_mail")
 
 
+def thread_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "thread_mail")
+
+
 def noun_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "noun_lexicon")
 

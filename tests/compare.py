@@ -1,10 +1,16 @@
-"""Order-insensitive comparison of Spark rows with DuckDB rows."""
+"""Order-insensitive comparison of Spark rows with DuckDB rows, and the tables in DuckDB."""
 
 from __future__ import annotations
 
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+TABLES = ["mail_export", "edge_file", "raw_mail", "noun_lexicon", "noun_exceptions",
+          "documents", "pages"]
+
 
 def norm(v):
     if v is None:
@@ -34,3 +40,12 @@ def assert_same(df, con, sql):
     want = as_rows(expected)
     assert len(got) == len(want)
     assert got == want
+
+
+def duck(data_dir: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        p = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(p):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return con

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from maillens.operators import graph, pagerank as pr

@@ -6,6 +6,7 @@ The messages below are made up for the tests.
 from __future__ import annotations
 
 import base64
+import hashlib
 
 import mail_rules as R
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def test_body_parts():
              (b"no headers here\n", "", False), (b"", "", False)]
     for raw, body, has_html in cases:
         text = bytes(x for x in raw if x < 128).decode("ascii")
-        assert mime.parse_body(text) == (body, has_html), raw
+        assert mime.parse_body(text)[:2] == (body, has_html), raw
     assert mime.parse_body(bytes(x for x in latin if x < 128).decode())[0] == "caf\n"
 
 
@@ -124,3 +125,35 @@ def test_parse_is_same_for_equal_bytes(spark, small_dir):
     assert groups.where(F.col("n") > 1).count() == 0
     assert all(r["message"].isascii() for r in parsed.select("message").collect())
     assert parsed.where(F.col("message") == "").count() == 0
+
+
+# A made-up message with one attachment of each kind.
+ATTACHED = (b'Content-Type: multipart/mixed; boundary="b"\n\n--b\nContent-Type: text/plain\n\nhi\n'
+            b"--b\nContent-Type: Text/CSV; name=\"n.csv\"\nContent-Disposition: ATTACHMENT\n\n1,\xe9\n"
+            b"--b\nContent-Disposition: attachment; filename*=utf-8''caf%C3%A9.txt\nContent-Transfer-Encoding: base64\n\naGk=\n"
+            b"--b\nContent-Type: message/rfc822\nContent-Disposition: attachment; filename=\"=?utf-8?Q?=C3=A9?=\"\n\n"
+            b"Subject:x\nContent-Disposition: attachment\n\nin\n--b--\n")
+
+
+def test_attachment_inventory(spark):
+    raw = spark.createDataFrame([("a", ATTACHED), ("b", b""), ("c", None), ("d", ATTACHED[:-6])], "path string, raw binary")
+    rows = M.attachment_inventory(raw).orderBy("path", "part_no").collect()
+    want = [("n.csv", "text/csv", b"1,\xe9"), ("café.txt", "text/plain", b"hi"),
+            ("é", "message/rfc822", b"Subject:x\nContent-Disposition: attachment\n\nin")]
+    expected = [(0, *want[0]), (1, *want[1]), (2, *want[2])]
+    assert [tuple(r)[1:] for r in rows if r["path"] == "a"] == [
+        (n, name, kind, len(data), hashlib.sha256(data).hexdigest()) for n, name, kind, data in expected]
+    assert [r["part_no"] for r in rows if r["path"] == "d"] == [0, 1, 2]
+
+
+def test_parse_errors(spark):
+    # Deliberately damaged messages, made up for the test.
+    files = {
+        "fine": b'Content-Type: multipart/mixed; boundary="b"\n\n--b\n\nhi\n--b--\n',
+        "open": b'Content-Type: multipart/mixed; boundary="b"\n\n--b\nContent-Transfer-Encoding: base64\n\naGk=a\n',
+        "bare": b"Content-Type: multipart/mixed\n\nhi\n",
+        "blank": b"Content-Transfer-Encoding: base64\n\n\n",
+    }
+    raw = spark.createDataFrame(list(files.items()), "path string, raw binary")
+    got = M.parse_errors(M.parse_messages(raw, extra=("body", "errors"))).collect()
+    assert {tuple(r) for r in got} == {("open", "bad_base64", 2), ("open", "unclosed_multipart", 2), ("bare", "no_boundary", 0)}

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from maillens.operators import topics as tp
@@ -140,3 +140,28 @@ def test_messages_without_terms_get_equal_shares(spark):
         shares.setdefault(row.msg_id, []).append(row.share)
     assert shares[2] == shares[3] == [0.5, 0.5]
     assert all(sum(s) == pytest.approx(1) and min(s) > 0 for s in shares.values())
+
+
+def test_search_matches_plain_python(spark, small_dir):
+    corpus = J.export_corpus(spark, small_dir)
+    docs = {r["msg_id"]: r["words"] for r in corpus.lemmatized.collect()}
+    phrases = {"Audits budget, BUDGET": ["audit", "budget"], "nothing xyzzyx": ["nothing", "xyzzyx"], "photo": ["photo"]}
+    want = set()
+    for phrase, terms in phrases.items():
+        idf = {t: math.log((len(docs) + 1) / (sum(t in w for w in docs.values()) + 1)) for t in terms}
+        found = [(-round(sum(w.count(t) * idf[t] for t in terms), 9), i) for i, w in docs.items() if set(terms) <= set(w)]
+        want |= {(phrase, n + 1, i, round(-s, 6)) for n, (s, i) in enumerate(sorted(found)[:20])}
+    got = J.search_messages(spark, small_dir, list(phrases)).collect()
+    assert {(r["phrase"], r["position"], r["msg_id"], round(r["score"], 6)) for r in got} == want
+    assert want
+
+
+def test_topic_trends(spark, small_dir):
+    rows = J.topic_trends_by_month(spark, small_dir).collect()
+    months = {r["month"] for r in rows}
+    for month in months:
+        of_month = [r for r in rows if r["month"] == month]
+        assert sorted(r["topic"] for r in of_month) == list(range(20))
+        assert len({r["messages"] for r in of_month}) == 1
+        assert abs(sum(r["mean_share"] for r in of_month) - 1) < 1e-6
+    assert None not in months and months

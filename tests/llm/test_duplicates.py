@@ -6,7 +6,8 @@ import re
 
 import xxhash
 
-from maillens.llm import components, minhash, simhash, substring_dedup
+from maillens.llm import minhash, simhash, substring_dedup
+from maillens.operators import components
 
 
 def words_of(text):

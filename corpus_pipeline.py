@@ -17,8 +17,13 @@ from maillens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.
+
+    All others stay, also if no document is labelled and so no language is learned.
+    """
     model = language_id.learn(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if model is None:
+        return docs.where(language_id.has_letter(F.col("text")))
     return language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

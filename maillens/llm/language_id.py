@@ -135,6 +135,11 @@ def phrase_counts(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     return out
 
 
+def has_letter(text: Column) -> Column:
+    """True for texts with a letter of any script, false for all others and null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel | None:
     """Learn from columns id, text and lang; rows without text or lang teach nothing.
 
@@ -165,7 +170,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_col: str = "text"
     """
     kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
     rows = docs.select(F.struct(*(c for c in kept if c != text_col)).alias("row"), F.col(text_col).cast("string").alias("text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("known"))
+                       has_letter(F.col(text_col)).alias("known"))
     shared = docs.sparkSession.sparkContext.broadcast(list(vars(model).values()) if model else None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

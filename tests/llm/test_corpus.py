@@ -84,3 +84,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_docs, no_do
     assert not {12, 13} & set(left["near_duplicates"]) and len(set(left["near_duplicates"])) == len(left["near_duplicates"])
     assert 18 not in left["repeated_passages"] and 17 in left["repeated_passages"]
     assert set(left["repeated_passages"]) - set(left["benchmark_text"]) == {24}
+
+
+def test_unlabelled_documents_are_kept(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(28)) - {19, 20, 21, 22}

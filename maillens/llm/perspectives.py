@@ -35,29 +35,39 @@ def participant_views(turns: DataFrame, conversation_col: str = "conv_id", turn_
 
     ``mask`` lists the [start, end) character ranges of ``rendered`` that count
     in training: the assistant's texts with their end marks.  A dialogue is cut
-    into parts of ``part_turns`` turns at most, and each part is rendered for
-    those who speak in it.  The system speaks in its own name and is nobody's
-    point of view; neither are turns without a speaker, who appear as
-    ``user name=unknown``.
+    into parts of ``part_turns`` turns at most, and every part is rendered for
+    everyone who speaks anywhere in the dialogue.  Parts after the dialogue's
+    first system turn open with that turn again.  The system speaks in its own
+    name and is nobody's point of view; neither are turns without a speaker, who
+    appear as ``user name=unknown``.
 
     Turns go in the order of their numbers, null first; equal numbers by speaker
     and text.  Rows that repeat a turn exactly count once.  Null texts are
     empty.  Rows without a conversation form one of their own.
     """
-    number = F.col(turn_col).cast("long")
+    # A struct equals another also if the conversation in it is null.
     plain = turns.select(
-        F.col(conversation_col).alias("conversation"), number.alias("turn"),
+        F.struct(F.col(conversation_col).alias("id")).alias("conversation"), F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(speaker_col).cast("string"), F.lit(NOBODY)).alias("speaker"),
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).distinct()
+        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     # Turn numbers spread long dialogues over tasks; places within them bound each part.
     span = plain.withColumn("span", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-(1 << 62))))
     in_order = Window.partitionBy("conversation", "span").orderBy("turn", "speaker", "text")
-    placed = span.withColumn("place", F.row_number().over(in_order) - 1)
+    placed = span.distinct().withColumn("place", F.row_number().over(in_order) - 1)
     parts = placed.groupBy("conversation", "span", F.expr(f"place div {part_turns}").alias("section")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
-    speakers = F.array_except(F.array_distinct(F.transform("turns", lambda t: t["speaker"])),
-                              F.array(F.lit(SYSTEM), F.lit(NOBODY)))
-    seen = parts.select("conversation", F.struct("span", "section").alias("part"), "turns", F.explode(speakers).alias("assistant"))
+        F.array_sort(F.collect_list(F.struct("place", "turn", "speaker", "text"))).alias("turns"))
+
+    # Who speaks in the whole dialogue, for each of its spans; the turns themselves stay where they are.
+    turn = F.struct("turn", "speaker", "text")
+    people = span.groupBy("conversation").agg(
+        F.collect_set(F.when(~F.col("speaker").isin(SYSTEM, NOBODY), F.col("speaker"))).alias("speakers"),
+        F.min(F.when(F.col("speaker") == SYSTEM, turn)).alias("opening"), F.collect_set("span").alias("spans")).select(
+        F.col("conversation").alias("of"), "speakers", "opening", F.explode("spans").alias("in_span"))
+    own = F.transform("turns", lambda t: F.struct(t["turn"].alias("turn"), t["speaker"].alias("speaker"), t["text"].alias("text")))
+    opened = F.when(F.col("opening") < own[0], F.concat(F.array("opening"), own)).otherwise(own)
+    seen = parts.join(people, (F.col("conversation") == F.col("of")) & (F.col("span") == F.col("in_span"))).select(
+        F.col("conversation.id").alias("conversation"), F.struct("span", "section").alias("part"), opened.alias("turns"),
+        F.explode("speakers").alias("assistant"))
     texts = seen.select("conversation", "part", "assistant", F.explode(F.array(F.transform("turns", _rendered))).alias("texts"))
     start = F.struct(F.lit(0).alias("at"), F.lit([]).cast("array<struct<start:int,end:int>>").alias("mask"))
 

@@ -53,6 +53,20 @@ def test_each_participant_speaks_as_the_assistant(spark):
     assert [len(m) for m in sorted((r.mask for r in rows if r.conv_id == 4), key=len)] == [22, 64, 64]
 
 
+@pytest.mark.parametrize("conversation", [1, None])
+def test_long_dialogues_are_whole_for_every_participant(spark, conversation):
+    # A dialogue made up for the test; bob speaks only once, at its start.
+    said = [("system", "Be kind."), ("bob", "Hi")] + [("ann" if i % 2 else "eve", f"t{i}") for i in range(2, 150)]
+    turns = [(conversation, i, *turn) for i, turn in enumerate(said)]
+    rows = perspectives.participant_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    for name in ("ann", "bob", "eve"):
+        parts = [r.rendered for r in sorted((r for r in rows if r.assistant == name), key=lambda r: r.part)]
+        system = "<|turn|>system\nBe kind.<|end|>\n"
+        assert len(parts) == 3 and all(p.startswith(system) for p in parts)
+        want = [f"<|turn|>{'assistant' if who == name else 'user name=' + who}\n{text}<|end|>" for who, text in said[1:]]
+        assert "\n".join(p.removeprefix(system) for p in parts) == "\n".join(want)
+
+
 def test_token_totals_follow_signed_changes(spark, odd_docs, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], token_rollups.VOCABULARY)
     once = odd_docs.dropDuplicates(["doc_id"])

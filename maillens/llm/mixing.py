@@ -3,8 +3,9 @@
 Each source gets a number of words to contribute.  A document's expected copies
 are split into whole copies, which are certain, and a remainder, which is its
 chance of one more.  For that copy documents are ranked by their random odds
-divided by their odds of inclusion, and the first ones that fill the source's
-remaining words are taken.  So every sample has the size asked for.
+divided by their odds of inclusion, and taken in this order as long as they fit
+the source's remaining words.  Documents that are too large are passed over, so
+every sample has the size asked for.
 """
 
 from __future__ import annotations
@@ -88,20 +89,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               # Monotone in the odds ratio, and even over 0 to 1 if all chances are equal.
               .withColumn("rank", F.col("odds") / (1 + F.col("odds")))
               .withColumn("slice", F.floor(F.col("rank") * RANK_SLICES)).drop("of", "odds", "liking", "liked_size"))
-    can_grow = F.when(F.col("whole") < max_copies, F.col("size")).otherwise(0)
-    slices = ranked.groupBy("source", "slice").agg(
-        F.sum(can_grow).alias("growing"), F.sum(F.col("whole") * F.col("size")).alias("certain"))
-    of_source = Window.partitionBy("source")
-    slices = slices.select(
-        F.col("source").alias("of"), F.col("slice").alias("part"),
-        F.sum("certain").over(of_source).alias("certain"),
-        (F.sum("growing").over(of_source.orderBy("slice")) - F.col("growing")).alias("passed"))
-    in_slice = Window.partitionBy("source", "slice").orderBy("rank", "id", "size").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    placed = ranked.join(slices, ranked["source"].eqNullSafe(slices["of"]) & (ranked["slice"] == slices["part"]))
-    grows = F.col("whole") < max_copies
-    placed = placed.withColumn("grows", grows).withColumn("taken", grows & (
-        F.col("passed") + F.sum(can_grow).over(in_slice) <= F.col("target") - F.col("certain"))).select(
+    ranked = ranked.withColumn("grows", F.col("whole") < max_copies).withColumn("row", F.monotonically_increasing_id()).withColumn(
+        "key", F.struct("rank", "id", "size", "row")).checkpoint()
+    passes = _passes(ranked).groupBy(F.col("source").alias("of")).agg(F.collect_list(F.struct("start", "rest")).alias("passes"))
+    fits = F.forall("passes", lambda p: F.coalesce(F.col("key") < p["start"], F.lit(False)) | (F.col("size") <= p["rest"]))
+    placed = ranked.join(F.broadcast(passes), ranked["source"].eqNullSafe(passes["of"])).withColumn("taken", F.col("grows") & fits).select(
         "id", "source", "size", "source_size", "target", "whole", "rank", "grows", "taken").checkpoint()
 
     # The rest is filled by the document that fits it best.
@@ -118,6 +110,35 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          (F.col("whole") + more.cast("long")).alias("copies"))
 
 
+def _passes(ranked: DataFrame) -> DataFrame:
+    """(source, start, rest): the words missing in a source from the document with key ``start`` on.
+
+    Each pass takes all documents no larger than ``rest`` in rank order, up to
+    the first one that does not fit any more.  The next pass starts there with
+    the words still missing, for which that document is too large.  The last
+    pass takes all that are small enough.  The first has a null ``start``.
+    """
+    growing = ranked.where("grows and size > 0").select("source", "slice", "size", "key")
+    state = ranked.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.col("whole"))).alias("rest")).select(
+        "source", F.lit(None).cast(ranked.schema["key"].dataType).alias("start"), "rest").checkpoint()
+    passes = state
+    in_slice = Window.partitionBy("source", "slice").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    while not state.isEmpty():
+        now = F.broadcast(state.withColumnRenamed("source", "of"))
+        small = growing.join(now, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") <= F.col("rest"))
+                             & F.coalesce(F.col("key") > F.col("start"), F.lit(True))).drop("of", "start")
+        slices = small.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("rest").alias("rest")).withColumn(
+            "before", F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words"))
+        full = F.broadcast(slices.where("before <= rest and before + words > rest").select(
+            F.col("source").alias("of"), F.col("slice").alias("part"), "before"))
+        state = (small.join(full, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
+                 .withColumn("left", F.col("rest") - F.col("before") - F.sum("size").over(in_slice)).where("left < 0")
+                 .groupBy("source").agg(F.min(F.struct("key", (F.col("left") + F.col("size")).alias("rest"))).alias("next"))
+                 .select("source", F.col("next.key").alias("start"), "next.rest").checkpoint())
+        passes = passes.union(state)
+    return passes
+
+
 def _odds(chance: Column) -> Column:
     kept = F.greatest(F.least(chance, F.lit(1 - 1e-12)), F.lit(1e-12))
     return kept / (1 - kept)

@@ -32,6 +32,14 @@ def test_mix_meets_targets_and_is_repeatable(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect()))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_mix_goes_on_behind_documents_that_do_not_fit(spark, seed):
+    # One document has 70 % of the words of a source that is to give 30 %.
+    docs = spark.range(301).selectExpr("id doc_id", "repeat('w ', if(id = 0, 7000, 10)) text", "'s' source")
+    rows = mixing.mix_sources(docs, share=0.3, seed=seed).collect()
+    assert sum(r.copies * r.size for r in rows) == pytest.approx(rows[0].target, abs=5)
+
+
 def test_preferred_documents_are_taken_more_often(spark):
     docs = spark.range(2000).selectExpr("id doc_id", "'a b c' text", "if(id < 1000, 'x', 'y') source")
     rows = mixing.mix_sources(docs, preference=F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)).collect()

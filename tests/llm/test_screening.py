@@ -46,6 +46,26 @@ def test_licence_phrases_and_changed_notices(spark):
     assert {f[:2] for f in found if not f[2]} == {(1, "mit")}
 
 
+def test_licences_of_like_wording_are_told_apart(spark):
+    work, gnu = "Intro. This work is licensed under a Creative Commons {} License. Noted.", license_scan.NOTICES[3][1]
+    texts = {
+        work.format("Attribution 4.0 International"): "cc-by", work.format("Attribution 3.0 Unported"): "cc-by",
+        work.format("Attribution-NonCommercial 4.0 International"): "cc-by-nc",
+        work.format("Attribution-ShareAlike 4.0 International"): "cc-by-sa",
+        work.format("Attribution-Share Alike 3.0 Unported"): "cc-by-sa",
+        work.format("Attribution-NoDerivatives 4.0 International"): "cc-by-nd",
+        work.format("Attribution-NonCommercial-ShareAlike 3.0 Unported"): "cc-by-nc-sa",
+        work.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): "cc-by-nc-nd",
+        gnu: "gpl", gnu.replace("GNU", "GNU Lesser"): "lgpl",
+        license_scan.NOTICES[1][1]: "apache-2", license_scan.NOTICES[1][1].replace("2.0", "1.1"): None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for row in license_scan.license_notices(docs).where("not is_phrase").collect():
+        found.setdefault(row.id, []).append(row.label)
+    assert found == {k: [label] for k, label in enumerate(texts.values()) if label}
+
+
 def test_phrases_are_longest_matches():
     model = language_id.train([("aa", "abcabd"), ("bb", "xyz")])
     bits = language_id.phrase_counts(model, pa.array(["abcabdabc", "ABD xyz", ""]))

@@ -101,3 +101,14 @@ def test_noise_is_judged_worse_than_prose(spark, no_docs):
     rows = ngram_quality.judge_quality(docs, docs.where("doc_id < 30").select("doc_id")).collect()
     assert {r.doc_id for r in rows if not r.keep} == {100, 101, 102, 103, 104}
     assert all(r.keep for r in ngram_quality.judge_quality(docs, no_docs).collect())
+
+
+def test_a_bad_stretch_in_a_long_text_counts(spark):
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, rng.randint(30, 300)), "aa", None, None) for i in range(120)]
+    # Stand-ins for insults, made up for the test.
+    rows += [(200 + i, f"{sentence(rng, 900)} zwyx qoff vrrk zwyx jeck qoff {sentence(rng, 900)}", "aa", None, None) for i in range(5)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    judged = ngram_quality.judge_quality(docs, docs.where("doc_id < 100").select("doc_id")).collect()
+    assert not any(r.keep for r in judged if r.doc_id >= 200)
+    assert sum(r.keep for r in judged if r.doc_id < 200) >= 108

@@ -13,6 +13,9 @@ the ``documents`` (or ``conversations``) table of a data folder:
 * ``simhash``         near-duplicate groups by SimHash
 * ``token_rollups``   token totals kept up to date by signed changes
 * ``decontaminate``   find benchmark passages in documents
+* ``ranked_search``   find the documents that match a text best
+* ``token_alignment`` align the tokens of two tokenizers
+* ``repeated_strings`` remove byte strings that stand more than once
 
-``word_arrays`` and ``components`` hold what several of them share.
+``word_arrays`` holds what several of them share.
 """

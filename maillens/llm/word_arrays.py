@@ -48,7 +48,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.Re
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     block = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
     cuts = np.flatnonzero(np.diff(block, prepend=-1))
-    for start, stop in zip(cuts, [*cuts[1:], batch.num_rows], strict=True):
+    for start, stop in zip(cuts, [*cuts, batch.num_rows][1:], strict=True):
         yield batch.slice(start, stop - start)
 
 

@@ -63,3 +63,8 @@ def utc_month(instant: str | Column, session_time_zone: str) -> Column:
     zone's offset first makes the rendering show UTC wall-clock time.
     """
     return F.date_format(F.to_utc_timestamp(_col(instant), session_time_zone), "yyyy-MM")
+
+
+def utc_day(instant: str | Column, session_time_zone: str) -> Column:
+    """The date of the instant on the UTC calendar."""
+    return F.to_date(F.to_utc_timestamp(_col(instant), session_time_zone))

@@ -161,14 +161,18 @@ def _file_name(part) -> str | None:
 def list_attachments(raw: bytes | None) -> list[tuple[str | None, str, bytes]]:
     """``(file name, content type, content)`` of each attachment, in stored order.
 
-    A message attached whole is one attachment.  All bytes are kept.
+    A message attached whole is one attachment.  All bytes are kept.  A message
+    that the standard library fails on has none; ``parse_body`` reports it.
     """
     text = (raw or b"").decode("latin-1")
     if not is_mail(text):
         return []
-    message = email.message_from_string(text, _class=_WithWholeAttachments, policy=email.policy.compat32)
-    return [(_file_name(part), email.message.Message.get_content_type(part), _payload_bytes(part))
-            for part in message.walk() if part.get_content_disposition() == "attachment"]
+    try:
+        message = email.message_from_string(text, _class=_WithWholeAttachments, policy=email.policy.compat32)
+        return [(_file_name(part), email.message.Message.get_content_type(part), _payload_bytes(part))
+                for part in message.walk() if part.get_content_disposition() == "attachment"]
+    except Exception:
+        return []
 
 
 def attachment_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -113,7 +113,13 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
 
 
 def rank_contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """What each sender passes to each recipient: rank / out-degree (inner join)."""
+    """What each sender passes to each recipient: rank / out-degree (inner join).
+
+    Both sides are checkpointed, so that the join shuffles two plain tables and
+    adaptive execution can split the partition of a hot sender.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links, ranks = links.checkpoint(), ranks.checkpoint()
     return (links.join(ranks, links["src"] == ranks["email"])
             .select(links["src"], links["dst"],
                     (F.col("pagerank") / F.col("out_degree")).alias("contrib")))

@@ -66,6 +66,21 @@ def reply_delays(raw: DataFrame) -> DataFrame:
         "sender", (F.col("sent") - F.col("asked")).alias("delay"))
 
 
+def answered_files(raw: DataFrame) -> DataFrame:
+    """``(path, answers)``: the file of each reply and that of the message it answers.
+
+    Messages, their copies and replies are told as in ``reply_delays``; dates and
+    senders do not matter.
+    """
+    headers = with_headers(raw, ("path",), ("Message-ID", "In-Reply-To"))
+    files = headers.select(F.get(message_ids("message_id"), F.lit(0)).alias("own"),
+                           F.struct("path", F.get(message_ids("in_reply_to"), F.lit(0)).alias("answered")).alias("file"))
+    ensure_checkpoint_dir(raw.sparkSession)
+    messages = files.where("own is not null").groupBy("own").agg(F.min("file").alias("file")).select("own", "file.*").checkpoint()
+    asked = messages.select(F.col("own").alias("question"), F.col("path").alias("answers"))
+    return messages.where("answered != own").join(asked, F.col("answered") == F.col("question")).select("path", "answers")
+
+
 def median_delays(delays: DataFrame) -> DataFrame:
     """``(sender, replies, median_seconds)`` with exact medians.
 

@@ -7,13 +7,18 @@ needs one numbers it in stored order first (``numbered_export``).
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maillens.functions.dates import header_instant
+from maillens.functions.pseudonyms import replace_addresses
 from maillens.functions.text import is_non_blank
-from maillens.operators import communities, graph, pagerank as pr, rows, sketches
+from maillens.operators import communities, cores, graph, news, pagerank as pr, rows, sketches
 from maillens.session import scratch_path
-from maillens.sources import tables
+from maillens.sources import tables, token_ledger
 
 
 def numbered_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +230,37 @@ def sender_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(msg_id, sender)`` of addressed export rows with a non-blank sender."""
     return graph.message_senders(numbered_export(spark, data_dir)).where(
         is_non_blank("sender"))
+
+
+def core_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each address sits in the mail network, and the core group around it."""
+    return cores.core_groups(_edges(spark, data_dir))
+
+
+# Those who knew the news, and from when.
+NEWS_ORIGINS = ("ravel.ostrander@halvorsen-group.example", "press@halvorsen-group.example", "tvelloc@mailhub.example")
+NEWS_START = "2015-06-01 00:00:00+00:00"
+
+
+def news_reach(spark: SparkSession, data_dir: str, origins: Sequence[str] = NEWS_ORIGINS, start: str = NEWS_START) -> DataFrame:
+    """Whom news could have reached from each origin, how early and through whom."""
+    messages = tables.mail_export(spark, data_dir).withColumn("sent", header_instant("sent_date"))
+    return news.news_reach(graph.build_edges(graph.export_addresses(messages), id_cols=("sent",)), origins, start)
+
+
+def pseudonymous_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The numbered export with a pseudonym for every address.
+
+    The same ``secret`` gives the same pseudonyms; without one, a new secret is
+    drawn and forgotten.
+    """
+    key = secret or secrets.token_hex(32)
+    return numbered_export(spark, data_dir).select("msg_id", "sent_date", *[
+        replace_addresses(name, key).alias(name) for name in ("from_list", "to_list", "message")])
+
+
+def token_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily token totals of the document store, from a new ledger of its change feed."""
+    ledger = scratch_path(spark, "token-ledger")
+    token_ledger.take_changes(spark, ledger, tables.read_table(spark, data_dir, "document_changes"))
+    return token_ledger.daily_totals(spark, ledger)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maillens.functions import text as T
-from maillens.operators import messages as M, rows, threads
+from maillens.operators import messages as M, quotes, rows, threads
 from maillens.session import join_path, scratch_path
 from maillens.sources import tables
 
@@ -89,6 +89,11 @@ def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.median_delays(threads.reply_delays(_thread_mail(spark, data_dir)))
 
 
+def own_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reply adds to the message it answers."""
+    return quotes.own_words(_thread_mail(spark, data_dir))
+
+
 def mailbox_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mailbox_parse_summary(_raw(spark, data_dir))
 

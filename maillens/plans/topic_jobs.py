@@ -15,8 +15,8 @@ from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maillens.functions.dates import header_instant, utc_month
-from maillens.operators import graph, rows, topics as tp
+from maillens.functions.dates import header_instant, utc_day, utc_month
+from maillens.operators import bursts, graph, rows, topics as tp
 from maillens.plans.graph_jobs import numbered_export
 from maillens.sources import tables
 
@@ -216,6 +216,14 @@ def topic_trends_by_month(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     return shares.groupBy("month", "topic").agg(F.count("*").alias("messages"), F.avg("share").alias("mean_share"))
 
 
+def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a vocabulary term suddenly fills the mail of dated messages."""
+    msgs = numbered_export(spark, data_dir)
+    corpus = corpus_of(spark, data_dir, msgs)
+    days = msgs.select("msg_id", utc_day(header_instant("sent_date"), spark.conf.get("spark.sql.session.timeZone")).alias("day"))
+    return bursts.term_bursts(corpus.lemmatized, days.where("day is not null"), corpus.terms)
+
+
 SEARCH_PHRASES = ("court subpoena", "Budget audits", "hotel flight itinerary", "wedding photos")
 
 

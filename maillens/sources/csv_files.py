@@ -15,6 +15,8 @@ number rows by file name and position.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,9 +168,13 @@ def read_content(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CONTENT_FILE_SCHEMA, sep="|")
 
 
-def write_edges(edges: DataFrame, path: str) -> None:
-    """``,From,To`` file from numbered edges ``(edge_index, src, dst)``."""
-    write_csv(edges, path, order_by="edge_index",
+def write_edges(edges: DataFrame, path: str, in_order: bool = False) -> None:
+    """``,From,To`` file from numbered edges ``(edge_index, src, dst)``.
+
+    Rows as ``with_row_index`` leaves them are ``in_order``: they are written
+    as they stand, without another sort.
+    """
+    write_csv(edges, path, order_by=None if in_order else "edge_index",
               columns={"edge_index": "", "src": "From", "dst": "To"})
 
 
@@ -185,9 +191,9 @@ def read_numbered_edges(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, EDGES_FILE_SCHEMA)
 
 
-def write_nodes(nodes: DataFrame, path: str) -> None:
-    """``,email`` file in node order."""
-    write_csv(nodes, path, order_by="node_id", columns={"node_id": "", "email": "email"})
+def write_nodes(nodes: DataFrame, path: str, in_order: bool = False) -> None:
+    """``,email`` file in node order; see ``write_edges`` for ``in_order``."""
+    write_csv(nodes, path, order_by=None if in_order else "node_id", columns={"node_id": "", "email": "email"})
 
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
@@ -198,16 +204,17 @@ def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write a small, already ordered result as one CSV file at ``path``.
 
     Only for bounded results (a top-k): all rows go through one task.  The
-    part file is written beside the target and moved into place.
+    part file is written beside the target and moved into place.  An earlier
+    file stays beside it, with the time of its last change in its name.
     """
     spark = df.sparkSession
-    if fs.exists(spark, path):  # told before the work that leads to the result
-        raise FileExistsError(path)
-    staging = path.rstrip("/") + ".parts"
-    df.coalesce(1).write.mode("overwrite").options(**_WRITE_OPTIONS).option("sep", sep).csv(staging)
+    staging = f"{path.rstrip('/')}.parts-{uuid.uuid4().hex}"
+    df.coalesce(1).write.options(**_WRITE_OPTIONS).option("sep", sep).csv(staging)
     parts = [p for p in fs.list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    if fs.exists(spark, path):
+        fs.rename(spark, path, f"{path}.{fs.modified(spark, path)}")
     fs.rename(spark, parts[0], path)
     fs.delete_own(spark, staging)
 

@@ -6,6 +6,8 @@ for local folders, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -83,39 +85,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def list_skipped_files(spark: SparkSession, path: str) -> list[str]:
-    """Paths, relative to a folder, of the files below it that Spark's file sources skip.
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file unless it exists; tells whether this call wrote it.
 
-    These are empty files and those of which some name starts with '_' or '.'.
+    It is written aside and then moved into place, so it is never seen in part.
     """
-    fs, p = _fs_and_path(spark, path)
-    prefix = fs.makeQualified(p).toString().rstrip("/") + "/"
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().toString().removeprefix(prefix)
-        if st.getLen() == 0 or any(part[0] in "_." for part in name.split("/")):
-            out.append(name)
-    return out
-
-
-def copy_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file within or between file systems."""
-    source, src_path = _fs_and_path(spark, src)
-    target, dst_path = _fs_and_path(spark, dst)
-    util = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
-    util.copy(source, src_path, target, dst_path, False, spark.sparkContext._jsc.hadoopConfiguration())
+    if exists(spark, path):
+        return False
+    folder, name = path.rsplit("/", 1)
+    aside = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_text(spark, aside, text)
+    rename(spark, aside, path)
+    return True
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small text file unless it exists; tells whether this call wrote it."""
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
     fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        return False
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    return True
+    return fs.getFileStatus(p).getModificationTime()

@@ -164,3 +164,24 @@ def test_sketches_bounds(spark, small_dir):
         hi = max(i + 1 for i, v in enumerate(lengths) if v == r["length"])
         target = r["q"] * len(lengths)
         assert min(abs(rank - target), abs(hi - target)) <= 0.01 * len(lengths) or rank <= target <= hi
+
+
+def test_contributions_of_a_hot_sender_are_split(spark):
+    """One sender with most edges must not end in one task."""
+    hot = spark.range(60_000).select(F.lit("hot@x").alias("src"), F.concat(F.col("id"), F.lit("@some-long-host-name.example")).alias("dst"),
+                                     F.lit(60_000).alias("out_degree"))
+    rest = spark.range(20_000).select(F.concat(F.col("id"), F.lit("@y")).alias("src"), F.lit("b@x").alias("dst"), F.lit(1).alias("out_degree"))
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        links = hot.union(rest).repartition(16)
+        shares = graph.rank_contributions(links, graph.initial_ranks(links))
+        # The recipients are asked for too, or they would not be shuffled.
+        sizes = [r["n"] for r in shares.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("dst")).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 80_000 and max(sizes) < 40_000

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import gzip
 import os
-
+import random
 
 from maillens.operators import messages as M
+from maillens.operators import rows
 from maillens.sources import csv_files as C
 from maillens.sources import mail_files
 
@@ -61,6 +62,26 @@ def test_single_ranks_file(spark, tmp_path):
         [(1, "a", 0.75), (2, "b", 0.5)]
 
 
+def test_second_ranks_file_keeps_the_first(spark, tmp_path):
+    path = str(tmp_path / "pagerank.csv")
+    for rank in (0.25, 0.75):
+        C.write_ranks(spark.createDataFrame([(1, "a", rank)], "position int, email string, pagerank double"), path)
+    assert open(path).read() == "email,pagerank\na,0.75\n"
+    earlier = [f for f in os.listdir(tmp_path) if f.startswith("pagerank.csv.")]
+    assert len(earlier) == 1 and "0.25" in open(tmp_path / earlier[0]).read()
+
+
+def test_numbered_rows_are_written_as_they_stand(spark, tmp_path):
+    rng = random.Random(4)
+    edges = spark.createDataFrame([(f"{rng.random()}@x", "b@x") for _ in range(500)], "src string, dst string").repartition(4)
+    numbered = rows.with_row_index(edges, ["src"], name="edge_index", num_partitions=4).select("edge_index", "src", "dst")
+    C.write_edges(numbered, str(tmp_path / "edges.csv"), in_order=True)
+    files = sorted(f for f in os.listdir(tmp_path / "edges.csv") if f.endswith(".csv"))
+    lines = [line for f in files for line in open(tmp_path / "edges.csv" / f).read().splitlines()[1:]]
+    assert len(files) > 1 and [int(line.split(",")[0]) for line in lines] == list(range(500))
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().toString()
+
+
 def test_eml_folder_keeps_every_file(spark, tmp_path):
     root = tmp_path / "mail"
     files = {"box/in/1.eml": b"From: a@x.com\r\n\r\nhi \xff\xfe\r\n",
@@ -99,6 +120,27 @@ def test_mbox_split_at_envelopes_only(spark, tmp_path):
     assert got == want
 
 
+def test_plain_mbox_is_read_in_blocks(spark, tmp_path):
+    rng = random.Random(8)
+    messages = []
+    for i in range(60):
+        lines = [rng.choice(["From here on", ">From there", "text " * rng.randint(1, 30), "", "From x"]) for _ in range(rng.randint(0, 9))]
+        messages.append((_envelope(f"u{i}@x.com", i), "\n".join(lines).encode()))
+    messages[20] = (messages[20][0], b"From long lines\n" * 200)
+    for box in ("a", "b"):
+        (tmp_path / f"{box}.mbox").write_bytes(b"".join(e + b"\n" + r + b"\n" for e, r in messages))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "700")
+        found = mail_files.read_mbox(spark, str(tmp_path / "*.mbox")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    got = sorted((r["mailbox"], r["seq"], r["envelope"], bytes(r["raw"])) for r in found)
+    assert got == [(box, i, e.decode(), r) for box in ("a", "b") for i, (e, r) in enumerate(messages)]
+
+
 def test_parse_messages_from_mbox_equals_files(spark, tmp_path):
     raw = [(_envelope("a@x.com", 1), b"From: A <a@x.com>\nTo: b@y.org\nSubject: s\n\nbody\n")]
     os.makedirs(tmp_path / "m")

@@ -157,3 +157,12 @@ def test_parse_errors(spark):
     raw = spark.createDataFrame(list(files.items()), "path string, raw binary")
     got = M.parse_errors(M.parse_messages(raw, extra=("body", "errors"))).collect()
     assert {tuple(r) for r in got} == {("open", "bad_base64", 2), ("open", "unclosed_multipart", 2), ("bare", "no_boundary", 0)}
+
+
+def test_messages_that_the_parser_fails_on_have_no_attachments():
+    """Both messages are damaged on purpose."""
+    nested = "".join(f"Content-Type: multipart/mixed; boundary=b{i}\n\n--b{i}\n" for i in range(1000))
+    number = f"From: a@x.com\nContent-Disposition: attachment; filename*{'9' * 5000}=x\n\nbody\n"
+    for text in (f"From: a@x.com\n{nested}", number):
+        assert mime.list_attachments(text.encode()) == []
+        assert mime.parse_body(text)[2] in (["unreadable"], [])

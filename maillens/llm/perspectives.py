@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from maillens.sources.tables import read_table
 
 SYSTEM = "system"
-NOBODY = "unknown"
+NOBODY = ""
 # A rendered text holds so many turns at most; longer dialogues continue in further parts.
 PART_TURNS = 64
 OPEN, CLOSE = "<|turn|>", "<|end|>"
 
 
+def _harmless(text: Column) -> Column:
+    """The text without anything that could pass for a mark."""
+    return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+
+
 def _rendered(turn: Column) -> Column:
     """Header, text and end mark of a turn as seen by column ``assistant``."""
     speaker = (F.when(turn["speaker"] == SYSTEM, F.lit(SYSTEM))
                .when(turn["speaker"] == F.col("assistant"), F.lit("assistant"))
-               .otherwise(F.concat(F.lit("user name="), turn["speaker"])))
+               .when(turn["speaker"] == NOBODY, F.lit("user name=unknown"))
+               .otherwise(F.concat(F.lit("user name="), F.translate(_harmless(turn["speaker"]), "\r\n", "  "))))
     return F.struct(F.concat(F.lit(OPEN), speaker, F.lit("\n")).alias("head"),
-                    F.concat(turn["text"], F.lit(CLOSE)).alias("body"),
+                    F.concat(_harmless(turn["text"]), F.lit(CLOSE)).alias("body"),
                     (turn["speaker"] == F.col("assistant")).alias("own"))
 
 
@@ -38,8 +44,9 @@ def participant_views(turns: DataFrame, conversation_col: str = "conv_id", turn_
     into parts of ``part_turns`` turns at most, and every part is rendered for
     everyone who speaks anywhere in the dialogue.  Parts after the dialogue's
     first system turn open with that turn again.  The system speaks in its own
-    name and is nobody's point of view; neither are turns without a speaker, who
-    appear as ``user name=unknown``.
+    name and is nobody's point of view; neither are turns without a speaker (null
+    or empty), who appear as ``user name=unknown``.  A ``<|`` in texts and names is
+    written ``<\\|``, so that no text can pass for a turn of its own.
 
     Turns go in the order of their numbers, null first; equal numbers by speaker
     and text.  Rows that repeat a turn exactly count once.  Null texts are

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,9 +26,21 @@ from maillens.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Splits text into pieces before merging; belongs to the vocabulary.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern matcher gives up on blanks without end; these are one piece, but for the last if text follows.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{2000,}")
 GROUPS = ["source", "lang", "tokenizer"]
 
 
+def count_text(text: str, encoding: tiktoken.Encoding, one_piece: tiktoken.Encoding) -> int:
+    """Tokens of a text; ``one_piece`` merges the same tokens without splitting."""
+    tokens, start = 0, 0
+    for blanks in LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        tokens += len(encoding.encode_ordinary(text[start:blanks.start()])) + len(one_piece.encode_ordinary(text[blanks.start():end]))
+        start = end
+    return tokens + len(encoding.encode_ordinary(text[start:]))
+
+
 def count_tokens(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, source, lang, tokenizer, tokens) of each row; null and empty texts have no tokens.
 
@@ -43,9 +56,10 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(version, pat_str=PIECES, mergeable_ranks=shared.value, special_tokens={})
+        encoding, one_piece = (tiktoken.Encoding(version, pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
+                               for pattern in (PIECES, r"[\s\S]+"))
         for batch in batches:
-            tokens = [len(encoding.encode_ordinary(text.as_py())) for text in batch.column("text")]
+            tokens = [count_text(text.as_py(), encoding, one_piece) for text in batch.column("text")]
             yield pa.record_batch([batch.column("row"), pa.array(tokens, pa.int64())], names=["row", "tokens"])
 
     counted = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, tokens long")

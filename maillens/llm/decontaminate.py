@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maillens.llm.word_arrays import carried
+from maillens.llm.word_arrays import carried, quoted
 from maillens.session import ensure_checkpoint_dir
 from maillens.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // automaton_bytes + 1
     kept = [c for c in keep or docs.columns if c not in ("n_words", "hit_words", "hit_items")]
-    found = docs.select(F.struct(*(c for c in kept if c != text_col)).alias("row"), F.col(text_col).cast("string").alias("text"),
+    found = docs.select(F.struct(*(quoted(c) for c in kept if c != text_col)).alias("row"), F.col(text_col).cast("string").alias("text"),
                         F.lit(0).cast("long").alias("n_words"), F.lit([]).cast("array<int>").alias("hit_words"),
                         F.lit([]).cast("array<string>").alias("hit_items"))
     for k in range(passes):

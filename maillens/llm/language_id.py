@@ -18,12 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maillens.llm.word_arrays import carried, slices
+from maillens.llm.word_arrays import after_row, carried, quoted, slices
 from maillens.sources.tables import read_table
 
-# The labelled sample of a language: so many rows, with so many characters of each.
+# The labelled sample of a language: so many rows, with so many characters of each,
+# taken as stretches from all over the text.
 SAMPLE_ROWS = 64
 SAMPLE_CHARS = 320
+STRETCH_CHARS = 80
 FOLDS = 5
 UNKNOWN = "und"
 
@@ -143,16 +145,23 @@ def has_letter(text: Column) -> Column:
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel | None:
     """Learn from columns id, text and lang; rows without text or lang teach nothing.
 
-    At most ``sample_rows`` rows per language, chosen by a hash of their ids, and
-    the first ``sample_chars`` characters of each are used.  The tables of one
-    language then take about 10 MB.
+    At most ``sample_rows`` rows per language, chosen by a hash of their ids among
+    those with a letter, and ``sample_chars`` characters of each are used.  These
+    are stretches that start at hashed places anywhere in the text, so a header
+    that many texts share teaches little.  The tables of one language then take
+    about 10 MB.
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (labelled.where("lang is not null and text is not null").select("id", "lang")
+    labelled = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    chosen = (labelled.select("id", "lang")
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_rows))
     ids = [row.id for row in chosen.select("id").distinct().collect()]
-    rows = labelled.where(F.col("id").isin(ids) & F.col("lang").isNotNull()).select(
-        "lang", F.substring("text", 1, sample_chars).alias("text")).where(F.col("text").rlike(r"\p{L}"))
+    places = F.greatest(F.length("text") - STRETCH_CHARS, F.lit(0)) + 1
+    stretches = [F.substring("text", F.pmod(F.xxhash64("id", F.lit(i)), places).cast("int") + 1, F.lit(STRETCH_CHARS))
+                 for i in range(sample_chars // STRETCH_CHARS)]
+    # A text that is not longer than the sample is taken whole.
+    taken = F.when(F.length("text") <= sample_chars, F.col("text")).otherwise(F.concat_ws(" ", *stretches))
+    rows = labelled.where(F.col("id").isin(ids)).select("lang", taken.alias("text")).where(has_letter(F.col("text")))
     samples = sorted((row.lang, row.text) for row in rows.collect())
     return train(samples) if samples else None
 
@@ -169,7 +178,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_col: str = "text"
     learned.  Repeated rows are predicted alike.
     """
     kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*(c for c in kept if c != text_col)).alias("row"), F.col(text_col).cast("string").alias("text"),
+    rows = docs.select(F.struct(*(quoted(c) for c in kept if c != text_col)).alias("row"), F.col(text_col).cast("string").alias("text"),
                        has_letter(F.col(text_col)).alias("known"))
     shared = docs.sparkSession.sparkContext.broadcast(list(vars(model).values()) if model else None)
 
@@ -189,7 +198,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_col: str = "text"
                 yield pa.record_batch([piece.column("row"), texts, pa.array(languages, pa.string()), pa.array(scores)],
                                       names=["row", "text", "lang_pred", "score"])
 
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double"
+    schema = after_row(rows, "text string, lang_pred string, score double")
     return rows.mapInArrow(run, schema).select(*carried(kept, text_col), "lang_pred", "score")
 
 

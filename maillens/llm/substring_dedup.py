@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maillens.llm.word_arrays import (Words, slices, span_hashes, split_words, word_hashes)
+from maillens.llm.word_arrays import (Words, after_row, quoted, slices, span_hashes, split_words, word_hashes)
 from maillens.session import ensure_checkpoint_dir
 from maillens.sources.tables import read_table
 
@@ -222,10 +222,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     carried = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
-                        F.struct(*carried).alias("row"))
+                        F.struct(*map(quoted, carried)).alias("row"))
     spans = _lists(repeated_spans(named, window_words))
     joined = named.join(spans, named["id"] == spans["doc"], "left")
-    schema = f"row {named.schema['row'].dataType.simpleString()}, n_words long, n_removed long, text string"
+    schema = after_row(named, "n_words long, n_removed long, text string")
     cut = joined.mapInArrow(lambda batches: _kept(batches, window_words), schema)
     return cut.select("row.*", F.col("text").alias(text_col), "n_words", "n_removed")
 

@@ -13,8 +13,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Bytes that end a word: space and the controls \t \n \v \f \r.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -38,9 +39,19 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def quoted(name: str) -> str:
+    """A column's name as an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def after_row(rows: DataFrame, columns: str) -> StructType:
+    """The schema of column ``row`` of ``rows``, followed by further columns."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(columns).fields])
+
+
 def carried(columns: list[str], text_col: str) -> list[Column]:
     """Columns that went through an Arrow step as its ``text`` and a struct ``row`` of the others."""
-    return [F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in columns]
+    return [F.col("text" if c == text_col else f"row.{quoted(c)}").alias(c) for c in columns]
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:

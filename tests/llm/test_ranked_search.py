@@ -9,9 +9,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from conftest import sentence
-
 from maillens.llm import ranked_search as S
+from tests.llm.conftest import sentence
 
 
 def terms(text: str | None) -> list[str]:

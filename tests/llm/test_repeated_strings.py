@@ -7,9 +7,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from conftest import sentence
-
 from maillens.llm import repeated_strings as R
+from tests.llm.conftest import sentence
 
 
 def expected(texts: list[str | None], length: int) -> list[tuple[int, int, int, bytes]]:

@@ -74,6 +74,16 @@ def test_phrases_are_longest_matches():
     assert bits[2].tolist() == [0, 0]
 
 
+def test_header_that_all_texts_share_teaches_no_language(spark):
+    rng = random.Random(12)
+    header = sentence(rng, 150, "fi go hu je")
+    syllables = {"aa": "ba de ki lo", "bb": "mu na po ra"}
+    rows = [(i, header + sentence(rng, 400, syllables[lang]), lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    model = language_id.learn(spark.createDataFrame(rows, "id long, text string, lang string"))
+    new = spark.createDataFrame([(lang, sentence(rng, 30, s)) for lang, s in syllables.items()], "lang string, text string")
+    assert all(r.lang == r.lang_pred and r.score > 0.2 for r in language_id.predict(new, model).collect())
+
+
 def test_held_out_languages_are_recognised(spark):
     rng = random.Random(3)
     sounds = {"aa": "ba de ki lo mu", "bb": "sch ung er ein ich", "cc": "oux eau tre ment ais"}

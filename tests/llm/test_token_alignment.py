@@ -9,9 +9,8 @@ from functools import reduce
 from hashlib import sha256
 
 import pytest
-from conftest import sentence
-
 from maillens.llm import token_alignment as T
+from tests.llm.conftest import sentence
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 FILES = [os.path.join(FOLDER, T.BYTE_VOCABULARY), os.path.join(FOLDER, T.PIECE_VOCABULARY)]

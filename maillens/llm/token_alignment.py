@@ -21,12 +21,11 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 from hashlib import sha256
 from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast, TaskContext
@@ -45,12 +44,14 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16
 FAN_IN = 16
 SLICE_BYTES = 1 << 20
-LINKS_AT_ONCE = 1 << 21
+# Slices are long rows, of which Spark reads a whole row group at once.
+ROWS_READ_AT_ONCE = 2
+LINKS_AT_ONCE = 1 << 19
 # Neither tokenizer has a token with a blank behind another character, so both start anew here.
 FRESH_START = re.compile(r"(?<=\S)(?= )")
 STRETCH = re.compile(r"\s*\S+(?:(?! )\s+\S+)*(?:(?! )\s+)?|\s+")
 STRETCHES_AT_ONCE = 64
-STRETCHES_KEPT = 1 << 18
+STRETCHES_KEPT = 1 << 16
 # The pattern matcher of the fast encoder gives up on blanks without end.
 LONG_BLANKS = re.compile(r"\s{2000}")
 
@@ -70,8 +71,7 @@ class Tokenizers:
         self.a_id = np.array([ids[token] for token in order], np.int64)
         self.fast = tiktoken.Encoding("a", pat_str=PIECES, special_tokens={},
                                       mergeable_ranks={token: rank for rank, token in enumerate(order)})
-        self.patient = Tokenizer.from_str(byte_model.decode("utf-8"))
-        self.patient.encode_special_tokens = True
+        self.byte_model = byte_model
         self.b = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
@@ -81,6 +81,13 @@ class Tokenizers:
             self.a_size[i] = len(token)
         self.b_size = np.array([len(token) for token in self.b_bytes])
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """Side A for texts that the fast encoder can't read; few need it."""
+        tokenizer = Tokenizer.from_str(self.byte_model.decode("utf-8"))
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
         """Token ids of both sides; None unless both keep the bytes."""
         # The piece tokenizer is fastest on short texts.  Blanks at the end of a stretch end a text.
@@ -315,8 +322,8 @@ SLICES = pa.schema([("slice", pa.int64()), ("docs", pa.list_(pa.struct([(name, p
 def _slice(key: int, docs: list[dict], links: list[np.ndarray]) -> pa.RecordBatch:
     """One row for many documents: their links as codes, and how many documents hold each pair of ids."""
     doc = np.repeat(np.arange(len(links)), [len(x) for x in links])
-    codes, pairs = pd.factorize(np.concatenate(links))
-    held = np.bincount(pd.unique(doc * len(pairs) + codes) % max(1, len(pairs)), minlength=len(pairs))
+    pairs, codes = np.unique(np.concatenate(links), return_inverse=True)
+    held = np.bincount(np.unique(doc * len(pairs) + codes) % max(1, len(pairs)), minlength=len(pairs))
     # Bytes of the same weight lie together, which packs them well.
     packed = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return pa.record_batch([pa.array([value], kind) for value, kind in zip((key, docs, packed, pairs, held), SLICES.types, strict=True)],
@@ -395,7 +402,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, id_col: st
 
     path = scratch_path(spark, "aligned")
     texts.where(~is_long).mapInArrow(align, SLICE_DDL).union(
-        long_text_fragments(texts.where(is_long), shared).mapInArrow(finish, SLICE_DDL)).write.parquet(path)
+        long_text_fragments(texts.where(is_long), shared).mapInArrow(finish, SLICE_DDL)).write.option("parquet.block.row.count.limit", ROWS_READ_AT_ONCE).parquet(path)
     slices = spark.read.parquet(path)
     # A slice names each of its pairs once, so a pair that all documents hold makes one row per slice.
     pairs = slices.select("slice", F.posexplode(F.arrays_zip("pairs", "held")).alias("place", "of")).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from maillens.operators.components import connected_components
 from maillens.operators.graph import endpoints
-from maillens.session import ensure_checkpoint_dir
+from maillens.session import stored
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
@@ -19,8 +19,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     Neighbours are counted by value first, so a hot address is combined before
     the shuffle.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    cores = links.groupBy("email").agg(F.count("*").alias("core")).checkpoint()
+    cores = stored(links.groupBy("email").agg(F.count("*").alias("core")), "cores")
     total = None
     while True:
         state = cores.agg(F.sum("core")).first()[0]
@@ -30,8 +29,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
         near = links.join(cores.select(F.col("email").alias("neighbour"), F.col("core").alias("theirs")), "neighbour").join(cores, "email")
         counts = near.groupBy("email", F.least("theirs", "core").alias("value")).agg(F.count("*").alias("n"))
         having = F.sum("n").over(Window.partitionBy("email").orderBy(F.desc("value")))
-        cores = counts.withColumn("having", having).groupBy("email").agg(
-            F.max(F.least("value", "having")).alias("core")).checkpoint()
+        cores = stored(counts.withColumn("having", having).groupBy("email").agg(
+            F.max(F.least("value", "having")).alias("core")), "cores")
 
 
 def core_groups(edges: DataFrame) -> DataFrame:
@@ -46,10 +45,9 @@ def core_groups(edges: DataFrame) -> DataFrame:
     parts shrink to one node each.  So each link takes part once per halving, and
     the number of rounds grows with the logarithm of the largest k.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = edges.where("src != dst").select(F.explode(F.array(
+    links = stored(edges.where("src != dst").select(F.explode(F.array(
         F.struct(F.col("src").alias("email"), F.col("dst").alias("neighbour")),
-        F.struct(F.col("dst").alias("email"), F.col("src").alias("neighbour")))).alias("way")).select("way.*").distinct().checkpoint()
+        F.struct(F.col("dst").alias("email"), F.col("src").alias("neighbour")))).alias("way")).select("way.*").distinct(), "links")
     cores = core_numbers(links)
     other = cores.select(F.col("email").alias("neighbour"), F.col("core").alias("theirs"))
     # A link belongs to all k-cores up to the smaller number of its ends.
@@ -61,7 +59,7 @@ def core_groups(edges: DataFrame) -> DataFrame:
         width //= 2
         # Ranges [low, low + 2 * width); without width, all links of a range join its groups.
         upper = F.col("core") >= F.col("low") + width
-        ties, members = ties.checkpoint(), members.checkpoint()
+        ties, members = stored(ties, "ties"), stored(members, "members")
         joined = connected_components(ties.where(upper).select(F.struct("low", F.col("a").alias("name")).alias("a"),
                                                                F.struct("low", F.col("b").alias("name")).alias("b")))
         roots = joined.select(F.col("node.low").alias("low"), F.col("node.name").alias("node"), F.col("root.name").alias("root"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maillens.session import ensure_checkpoint_dir
+from maillens.session import stored
 
 
 def news_reach(letters: DataFrame, origins: Sequence[str], start: str) -> DataFrame:
@@ -23,18 +23,17 @@ def news_reach(letters: DataFrame, origins: Sequence[str], start: str) -> DataFr
     earlier than known, so settled parts of the network are not read again.
     """
     spark = letters.sparkSession
-    ensure_checkpoint_dir(spark)
     first = F.unix_micros(F.lit(start).cast("timestamp"))
-    letters = letters.select("src", "dst", F.unix_micros("sent").alias("sent")).where(F.col("sent") >= first).distinct().checkpoint()
+    letters = stored(letters.select("src", "dst", F.unix_micros("sent").alias("sent")).where(F.col("sent") >= first).distinct(), "letters")
     names = sorted({origin.lower() for origin in origins})
-    known = spark.createDataFrame([(name, name) for name in names], "origin string, email string").withColumn("at", first - 1).checkpoint()
+    known = stored(spark.createDataFrame([(name, name) for name in names], "origin string, email string").withColumn("at", first - 1), "news")
     news = known
     while not news.isEmpty():
         told = news.join(letters, (F.col("email") == F.col("src")) & (F.col("sent") > F.col("at"))).groupBy(
             "origin", F.col("dst").alias("email")).agg(F.min("sent").alias("at"))
         before = known.withColumnRenamed("at", "before")
-        news = told.join(before, ["origin", "email"], "left").where("before is null or at < before").drop("before").checkpoint()
-        known = known.unionByName(news).groupBy("origin", "email").agg(F.min("at").alias("at")).checkpoint()
+        news = stored(told.join(before, ["origin", "email"], "left").where("before is null or at < before").drop("before"), "news")
+        known = stored(known.unionByName(news).groupBy("origin", "email").agg(F.min("at").alias("at")), "news")
     senders = known.select("origin", F.col("email").alias("src"), F.col("at").alias("knew"))
     arrivals = known.where("email != origin").select("origin", F.col("email").alias("dst"), F.col("at").alias("sent"))
     last = letters.join(arrivals, ["dst", "sent"]).join(senders, ["origin", "src"]).where("sent > knew")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins and
 # splits skewed partitions at run time; UTC keeps timestamps stable.
@@ -74,6 +74,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/maillens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written to the shared folder and read again.
+
+    Like a checkpoint it cuts the lineage.  Unlike one it also gives the planner the
+    true size, where estimates would multiply from round to round of a loop.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can use the path."""
     if path.startswith("file://"):

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,15 +41,16 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
 
 
 def heavy_hitters(keys: DataFrame, column: str, share: float = 0.01,
-                  k: int = 2000) -> DataFrame:
+                  k: int | None = None) -> DataFrame:
     """Keys whose share of rows may reach ``share``, with estimated counts.
 
     Returns ``key, est_count, total``.  With ``k`` counters the estimate is
     at most ``total / (k + 1)`` below the exact count and never above it.  A
     key is reported when its estimate reaches ``share * total`` minus that
     error, so every key at or above ``share`` is found; with
-    ``k >= 4 / share`` nothing under half of ``share`` is reported.
+    ``k >= 4 / share``, as by default, nothing under half of ``share`` is reported.
     """
+    k = max(2000, math.ceil(4 / share)) if k is None else k
     if k < 1:
         raise ValueError("k must be positive")
     summaries = keys.select(F.col(column).cast("string").alias("key")).mapInPandas(

@@ -16,10 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, IDF, IDFModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -350,6 +354,34 @@ def label_topics(topics: DataFrame, vocab: DataFrame) -> DataFrame:
                    F.array().cast("array<string>")).alias("topic_desc"))
 
 
+def messages_in_common(lemmatized: DataFrame, terms: Sequence[str]) -> np.ndarray:
+    """In how many messages each pair of terms stands; a term with itself gives its own messages.
+
+    The matrix is as wide as the vocabulary, whatever the number of messages:
+    each partition sums up its own, and these sums are merged.
+    """
+    counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="words", outputCol="held").setBinary(True)
+    held = MLUtils.convertVectorColumnsFromML(counter.transform(lemmatized).select("held"), "held")
+    return RowMatrix(held).computeGramianMatrix().toArray()
+
+
+def coherence(terms: Sequence[int], common: np.ndarray, n_docs: int) -> float | None:
+    """How much more often a topic's terms share a message than chance would have it, from -1 to 1.
+
+    This is the mean normalised pointwise mutual information of all pairs.
+    Pairs that never meet give -1, pairs found in every message 1.  A single
+    term has no coherence.
+    """
+    def of_pair(x: int, y: int) -> float:
+        both = common[x, y]
+        if both in (0, n_docs):
+            return 1.0 if both else -1.0
+        return math.log(n_docs * both / (common[x, x] * common[y, y])) / math.log(n_docs / both)
+
+    found = [of_pair(x, y) for x, y in combinations(terms, 2)]
+    return sum(found) / len(found) if found else None
+
+
 def topic_mixture(model: LDAModel, features: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
     """``keep``, ``topic`` and ``share`` from the model's topic proportions.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from statistics import fmean
 
 from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDFModel
@@ -184,6 +185,26 @@ def topic_report(corpus: TopicCorpus, k: int = 20, show: bool = True) -> DataFra
     return report
 
 
+TOPIC_COUNTS = (5, 10, 20, 40)
+
+
+def topic_count_choice(spark: SparkSession, data_dir: str, counts: Sequence[int] = TOPIC_COUNTS) -> DataFrame:
+    """The terms of each topic and how well they belong together, for several topic counts.
+
+    ``best`` marks the count whose topics are the most coherent on average, the
+    smallest one if several are.
+    """
+    corpus = export_corpus(spark, data_dir)
+    common = tp.messages_in_common(corpus.lemmatized, corpus.terms)
+    found = [(k, row["topic"], [corpus.terms[i] for i in row["term_indices"]],
+              tp.coherence(row["term_indices"], common, corpus.n_docs))
+             for k in counts for row in tp.describe_topics(corpus.topic_weights(k)).collect()]
+    means = {k: fmean(c or 0.0 for n, _, _, c in found if n == k) for k in counts}
+    best = min(counts, key=lambda k: (-means[k], k))
+    return spark.createDataFrame([(*row, row[0] == best) for row in found],
+                                 "k int, topic int, terms array<string>, coherence double, best boolean")
+
+
 def message_topic_mixture(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return export_corpus(spark, data_dir).mixture(k)
 
@@ -245,9 +266,9 @@ def top_terms_per_sender(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     msgs = numbered_export(spark, data_dir)
     corpus = corpus_of(spark, data_dir, msgs)
     senders = graph.message_senders(msgs)
-    counts = (corpus.lemmas_long.join(senders, "msg_id")
-              .groupBy("sender", F.col("word").alias("term"))
-              .agg(F.count(F.lit(1)).alias("term_count")))
+    # Whole messages meet their senders, so that the join moves no row per word.
+    words = corpus.lemmatized.join(senders, "msg_id").select("sender", F.explode("words").alias("term"))
+    counts = words.groupBy("sender", "term").agg(F.count(F.lit(1)).alias("term_count"))
     top = tp.top_k_per_group(counts, "sender", [F.desc("term_count"), F.asc("term")], k,
                              spread_by="term")
     return top.select("sender", "rank", "term", "term_count")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from maillens.operators import topics as tp
 from maillens.plans import topic_jobs as J
 from maillens.plans import topic_sql as S
+from maillens.plans.graph_jobs import sender_keys
 
 
 def lex(spark, lemmas, exceptions):
@@ -165,3 +167,38 @@ def test_topic_trends(spark, small_dir):
         assert len({r["messages"] for r in of_month}) == 1
         assert abs(sum(r["mean_share"] for r in of_month) - 1) < 1e-6
     assert None not in months and months
+
+
+def test_topic_counts_are_compared_by_coherence(spark, small_dir):
+    corpus = J.export_corpus(spark, small_dir)
+    docs = [set(r["words"]) for r in corpus.lemmatized.collect()]
+    rows = J.topic_count_choice(spark, small_dir, counts=(2, 4)).collect()
+    assert sorted((r["k"], r["topic"]) for r in rows) == [(2, 0), (2, 1), *((4, t) for t in range(4))]
+    means = {}
+    for r in rows:
+        assert len(set(r["terms"])) == 10 and set(r["terms"]) <= set(corpus.terms)
+        pairs = []
+        for x, y in itertools.combinations(r["terms"], 2):
+            n_x, n_y, both = (sum(w <= words for words in docs) for w in ({x}, {y}, {x, y}))
+            pairs.append(-1 if not both else 1 if both == len(docs) else
+                         math.log(len(docs) * both / (n_x * n_y)) / math.log(len(docs) / both))
+        assert r["coherence"] == pytest.approx(sum(pairs) / 45)
+        means.setdefault(r["k"], []).append(r["coherence"])
+    best = max(means, key=lambda k: sum(means[k]) / len(means[k]))
+    assert all(r["best"] == (r["k"] == best) for r in rows)
+
+
+def test_dominant_topics_of_senders(spark, small_dir):
+    corpus, senders = J.export_corpus(spark, small_dir), {}
+    of = {r["msg_id"]: r["sender"] for r in sender_keys(spark, small_dir).collect()}
+    for r in corpus.mixture(3).collect():
+        if r["msg_id"] in of:
+            senders.setdefault(of[r["msg_id"]], {}).setdefault(r["topic"], []).append(r["share"])
+    rows = J.sender_topic_profile(spark, small_dir, k=3).collect()
+    assert {r["sender"] for r in rows} == set(senders)
+    for r in rows:
+        shares = senders[r["sender"]]
+        assert r["messages"] == len(shares[0]) == len(shares[r["top_topic"]])
+        means = {topic: sum(found) / len(found) for topic, found in shares.items()}
+        assert r["mean_share"] == pytest.approx(max(means.values()), abs=1e-3)
+        assert means[r["top_topic"]] == pytest.approx(max(means.values()), abs=1e-3)

@@ -8,7 +8,7 @@ large to inline falls back to a join with the table of changed forms, whose
 size is bounded by the lexicon, not the corpus.  Counting explodes the
 arrays and aggregates with map-side combining.  Vectors for LDA are built by
 Spark ML (``CountVectorizerModel`` over a vocabulary chosen by aggregation,
-then ``IDF``), entirely in the JVM.
+then ``IDF``), entirely in the JVM; ``topic_model`` fits topics to them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, IDF, IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.mllib.linalg.distributed import RowMatrix
@@ -28,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maillens.functions.text import drop_stopwords, tokenize
+from maillens.operators import topic_model
+from maillens.operators.topic_model import TopicModel
 from maillens.session import ensure_checkpoint_dir
 
 # Stop words: 122 English function words and 39 markup and web words, the
@@ -305,32 +306,6 @@ def feature_vectors(lemmatized: DataFrame, terms: Sequence[str],
     return idf_model.transform(counted).select("msg_id", "features"), idf_model
 
 
-def fit_lda(features: DataFrame, k: int = 20, max_iter: int = 20, seed: int = 123,
-            partitions: int | None = None) -> LDAModel:
-    """LDA by expectation-maximisation on TF-IDF vectors.
-
-    Spark's defaults give document concentration ``50 / k + 1`` and topic
-    concentration 1.1.  The fit's randomness depends on row placement, so
-    the documents are put in a fixed partitioning and order first.
-    """
-    if k < 2:
-        raise ValueError("the topic count must exceed 1")
-    n = partitions or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = features.repartition(n, "msg_id").sortWithinPartitions("msg_id")
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features")
-    return lda.fit(docs)
-
-
-def topic_term_weights(model: LDAModel, vocab_size: int) -> DataFrame:
-    """``(topic, term_id, weight)``: each topic's distribution over terms."""
-    desc = model.describeTopics(vocab_size)
-    return desc.select(F.col("topic").cast("int").alias("topic"),
-                       F.arrays_zip("termIndices", "termWeights").alias("tw")).select(
-        "topic", F.explode("tw").alias("x")).select(
-        "topic", F.col("x.termIndices").cast("int").alias("term_id"),
-        F.col("x.termWeights").alias("weight"))
-
-
 def describe_topics(weights: DataFrame, n_terms: int = 10) -> DataFrame:
     """Each topic's ``n_terms`` heaviest term ids and weights (ties: smaller id)."""
     ranked = weights.withColumn("_r", F.row_number().over(
@@ -382,18 +357,13 @@ def coherence(terms: Sequence[int], common: np.ndarray, n_docs: int) -> float |
     return sum(found) / len(found) if found else None
 
 
-def topic_mixture(model: LDAModel, features: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
+def topic_mixture(model: TopicModel, features: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
     """``keep``, ``topic`` and ``share`` from the model's topic proportions.
 
-    The model gives zeros to a message without any vocabulary term.  Nothing
-    speaks for one topic over another there, so each gets an equal share.
+    Nothing speaks for one topic over another in a message without any
+    vocabulary term, so each gets an equal share.
     """
-    scored = model.transform(features).select(
-        *keep, vector_to_array("topicDistribution").alias("_d"))
-    even = F.transform("_d", lambda _: 1.0 / F.size("_d"))
-    scored = scored.withColumn("_d", F.when(F.exists("_d", lambda share: share > 0), F.col("_d")).otherwise(even))
-    return scored.select(*keep, F.posexplode("_d").alias("topic", "share")).select(
-        *keep, F.col("topic").cast("int"), "share")
+    return topic_model.mixture(model, features, keep)
 
 
 def search(lemmatized: DataFrame, phrases: dict[str, list[str]], n_docs: int, k: int = 20) -> DataFrame:

@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from statistics import fmean
 
-from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maillens.functions.dates import header_instant, utc_day, utc_month
-from maillens.operators import bursts, graph, rows, topics as tp
+from maillens.operators import bursts, graph, rows, topic_model, topics as tp
+from maillens.operators.topic_model import TopicModel
 from maillens.plans.graph_jobs import numbered_export
 from maillens.sources import tables
 
@@ -103,13 +103,12 @@ class TopicCorpus:
     def idf_model(self) -> IDFModel:
         return self._memo("vectors", self._vectors)[1]
 
-    def model(self, k: int = 20, max_iter: int = 20, seed: int = 123) -> LDAModel:
+    def model(self, k: int = 20, max_iter: int = 20, seed: int = 123) -> TopicModel:
         return self._memo(("lda", k, max_iter, seed),
-                          lambda: tp.fit_lda(self.features, k=k, max_iter=max_iter, seed=seed))
+                          lambda: topic_model.fit(self.features, len(self.terms), k=k, max_iter=max_iter, seed=seed))
 
     def topic_weights(self, k: int = 20) -> DataFrame:
-        return self._memo(("weights", k), lambda: tp.topic_term_weights(
-            self.model(k), len(self.terms)).persist())
+        return self.model(k).weights(self.content.sparkSession)
 
     def report(self, k: int = 20, n_terms: int = 10) -> DataFrame:
         described = tp.describe_topics(self.topic_weights(k), n_terms)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from maillens.operators.graph import adjacency, initial_ranks
+from maillens.operators.graph import adjacency, distinct_edges, endpoints, initial_ranks
 from maillens.session import ensure_checkpoint_dir, join_path
 from maillens.sources import fs
 
@@ -77,7 +77,7 @@ def prepare_graph(edges: DataFrame, chunk: int = DEFAULT_CHUNK,
     else:
         links = salted.repartition(n, "src", "salt")
         pairs = [(r["src"], s) for r in hot_rows for s in range(-(-r["out_degree"] // chunk))]
-        hot = spark.createDataFrame(pairs, "src string, salt int")
+        hot = spark.createDataFrame(pairs, f"src {edges.schema['src'].dataType.simpleString()}, salt int")
     links = links.select("src", "salt", "dst", "out_degree").persist(StorageLevel.MEMORY_AND_DISK)
     # Fill the cache now: a cached plan reports its hash partitioning only
     # once it has run, and every round planned before that would shuffle the
@@ -138,9 +138,14 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6,
     ranked in either (a missing rank counts as 0).  Each round is
     checkpointed, because its change is needed on the driver anyway.  Output
     rows carry ``rounds``, the number of rounds run.
+
+    Addresses are numbered first: up to ``max_rounds`` rounds then shuffle a
+    number for each instead of its text.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    graph = prepare_graph(edges, chunk=chunk)
+    nodes = endpoints(edges).select("email", F.monotonically_increasing_id().alias("id")).checkpoint()
+    ends = distinct_edges(edges).join(nodes.toDF("src", "src_id"), "src").join(nodes.toDF("dst", "dst_id"), "dst", "left")
+    graph = prepare_graph(ends.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")), chunk=chunk)
     ranks = graph.initial_ranks().checkpoint()
     rounds = 0
     while rounds < max_rounds:
@@ -154,7 +159,8 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6,
         ranks = nxt
         if change is None or change <= tolerance:
             break
-    return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
+    return ranks.withColumnRenamed("email", "id").join(nodes, "id", "left").select(
+        "email", "pagerank", F.lit(rounds).cast("int").alias("rounds"))
 
 
 def _round_dir(state_dir: str, i: int) -> str:

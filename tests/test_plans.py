@@ -51,3 +51,12 @@ def test_rounds_do_not_reshuffle_links(spark, small_dir):
             assert not any("Exchange" in line for line in lines[join + 1:scan])
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rounds_until_convergence_shuffle_numbers(spark, monkeypatch):
+    seen, propagate = [], pr.propagate
+    monkeypatch.setattr(pr, "propagate", lambda graph, ranks, damping: seen.append(ranks.schema["email"]) or propagate(graph, ranks, damping))
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c")], "src string, dst string")
+    found = {r["email"]: r["pagerank"] for r in pr.pagerank_until_converged(edges).collect()}
+    assert set(found) == {"a", "b", "c"} and found["a"] == found["c"]
+    assert {field.dataType.simpleString() for field in seen} == {"bigint"}

@@ -17,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node next to it, until each component is a star around its smallest node.
     The number of rounds grows with the logarithm of the longest chain.  Rounds
     are cut by reliable checkpoints, so a lost executor repeats one round only.
+    Joins are never broadcast, as each round would collect its table on the driver.
     """
     ensure_checkpoint_dir(links.sparkSession)
     a, b = links.columns
@@ -41,12 +42,12 @@ def _tie_larger(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node among it and its neighbours."""
     both = links.union(links.select("low", "high")).toDF("node", "other")
     least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return (both.where("other > node").join(least, "node")
+    return (both.where("other > node").join(least.hint("merge"), "node")
             .select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
 
 
 def _tie_smaller(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").where("low != least").select("low", "least")
+    moved = links.join(least.hint("merge"), "high").where("low != least").select("low", "least")
     return moved.union(least.select("high", "least")).toDF("high", "low").distinct()

@@ -17,7 +17,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
     address starts with its number of neighbours.  In each round it takes the
     largest k such that k neighbours still have at least k, until nothing moves.
     Neighbours are counted by value first, so a hot address is combined before
-    the shuffle.
+    the shuffle.  Joins are never broadcast, as each round would collect its table
+    on the driver.
     """
     cores = stored(links.groupBy("email").agg(F.count("*").alias("core")), "cores")
     total = None
@@ -26,7 +27,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
         if state == total:  # values only ever fall
             return cores
         total = state
-        near = links.join(cores.select(F.col("email").alias("neighbour"), F.col("core").alias("theirs")), "neighbour").join(cores, "email")
+        near = links.join(cores.select(F.col("email").alias("neighbour"), F.col("core").alias("theirs")).hint("merge"), "neighbour").join(
+            cores.hint("merge"), "email")
         counts = near.groupBy("email", F.least("theirs", "core").alias("value")).agg(F.count("*").alias("n"))
         having = F.sum("n").over(Window.partitionBy("email").orderBy(F.desc("value")))
         cores = stored(counts.withColumn("having", having).groupBy("email").agg(
@@ -51,7 +53,7 @@ def core_groups(edges: DataFrame) -> DataFrame:
     cores = core_numbers(links)
     other = cores.select(F.col("email").alias("neighbour"), F.col("core").alias("theirs"))
     # A link belongs to all k-cores up to the smaller number of its ends.
-    ties = links.where("email < neighbour").join(cores, "email").join(other, "neighbour").select(
+    ties = links.where("email < neighbour").join(cores.hint("merge"), "email").join(other.hint("merge"), "neighbour").select(
         F.lit(1).alias("low"), F.col("email").alias("a"), F.col("neighbour").alias("b"), F.least("core", "theirs").alias("core"))
     members = cores.select(F.lit(1).alias("low"), F.col("email").alias("node"), "email", "core")
     width = 1 << (cores.agg(F.max("core")).first()[0] or 0).bit_length()
@@ -64,11 +66,11 @@ def core_groups(edges: DataFrame) -> DataFrame:
                                                                F.struct("low", F.col("b").alias("name")).alias("b")))
         roots = joined.select(F.col("node.low").alias("low"), F.col("node.name").alias("node"), F.col("root.name").alias("root"))
         if not width:
-            members = members.join(roots, ["low", "node"], "left").withColumn("node", F.coalesce("root", "node"))
+            members = members.join(roots.hint("merge"), ["low", "node"], "left").withColumn("node", F.coalesce("root", "node"))
             break
 
         def shrink(table: DataFrame, column: str) -> DataFrame:
-            moved = table.join(roots.withColumnRenamed("node", column), ["low", column], "left")
+            moved = table.join(roots.withColumnRenamed("node", column).hint("merge"), ["low", column], "left")
             return moved.withColumn(column, F.coalesce("root", column)).drop("root")
 
         raised = F.col("low") + width
@@ -76,5 +78,5 @@ def core_groups(edges: DataFrame) -> DataFrame:
             shrink(shrink(ties.where(~upper), "a"), "b").where("a != b"))
         members = members.where(upper).withColumn("low", raised).unionByName(shrink(members.where(~upper), "node"))
     found = members.select("email", F.col("core").cast("int").alias("core"), F.col("node").alias("core_group"))
-    return endpoints(edges).join(found, "email", "left").select(
+    return endpoints(edges).join(found.hint("merge"), "email", "left").select(
         "email", F.coalesce("core", F.lit(0)).alias("core"), F.coalesce("core_group", "email").alias("core_group"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from maillens.operators import cores
 from maillens.operators import pagerank as pr
 from maillens.plans import graph_jobs as G
 from maillens.plans import raw_jobs
@@ -60,3 +61,11 @@ def test_rounds_until_convergence_shuffle_numbers(spark, monkeypatch):
     found = {r["email"]: r["pagerank"] for r in pr.pagerank_until_converged(edges).collect()}
     assert set(found) == {"a", "b", "c"} and found["a"] == found["c"]
     assert {field.dataType.simpleString() for field in seen} == {"bigint"}
+
+
+def test_core_groups_broadcast_nothing(spark, monkeypatch):
+    plans, stored = [], cores.stored
+    monkeypatch.setattr(cores, "stored", lambda df, name: plans.append(plan_of(df)) or stored(df, name))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
+    plans.append(plan_of(cores.core_groups(edges)))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

@@ -49,7 +49,9 @@ def term_bursts(lemmatized: DataFrame, days: DataFrame, terms: list[str]) -> Dat
     dates, messages = calendar["day"].combine_chunks(), calendar["n"].to_numpy()
     place = {day: i for i, day in enumerate(dates.to_pylist())}
     wanted = F.array_intersect("words", F.array(*map(F.lit, terms)).cast("array<string>"))
-    counts = lemmatized.select("msg_id", F.explode(wanted).alias("term")).join(days, "msg_id").groupBy("term", "day").agg(F.count("*").alias("n"))
+    # Whole messages meet their days, so that the join moves no row per term.
+    dated = lemmatized.select("msg_id", wanted.alias("terms")).join(days, "msg_id")
+    counts = dated.select("day", F.explode("terms").alias("term")).groupBy("term", "day").agg(F.count("*").alias("n"))
     result = pa.schema([("term", pa.string()), ("first_day", pa.date32()), ("last_day", pa.date32()), ("messages", pa.int64()),
                         ("weight", pa.float64())])
 

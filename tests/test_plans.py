@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from maillens.operators import cores
+import datetime as dt
+
+from maillens.operators import bursts, cores
 from maillens.operators import pagerank as pr
 from maillens.plans import graph_jobs as G
 from maillens.plans import raw_jobs
@@ -69,3 +71,11 @@ def test_core_groups_broadcast_nothing(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
     plans.append(plan_of(cores.core_groups(edges)))
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_bursts_join_whole_messages_to_days(spark):
+    lemmas = spark.createDataFrame([(1, ["tax"]), (2, ["vote"])], "msg_id long, words array<string>")
+    days = spark.createDataFrame([(i, dt.date(2020, 1, i)) for i in (1, 2)], "msg_id long, day date")
+    lines = plan_of(bursts.term_bursts(lemmas, days, ["tax", "vote"])).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert any("Generate" in line for line in lines[:join]) and not any("Generate" in line for line in lines[join:])

@@ -1,17 +1,21 @@
 """Column expressions that clean message text.
 
-All of them are native Spark expressions (regular expressions, ``translate``,
-higher-order array functions), so they run inside whole-stage code generation
-with no Python worker.  The one exception is HTML entity decoding, which
-follows the HTML5 reference table exactly and runs as an Arrow-batched pandas
-UDF over rows that contain ``&``.
+Nearly all of them are native Spark expressions (regular expressions,
+``translate``, higher-order array functions), so they need no Python worker.
+There are two exceptions.  HTML entity decoding follows the HTML5 reference
+table exactly and runs as an Arrow-batched pandas UDF over rows that contain
+``&``.  Splitting into tokens works on whole Arrow batches, many times faster
+than a regular expression and a function call for each token.
 """
 
 from __future__ import annotations
 
 import html
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,12 +138,18 @@ def tokenize(c: str | Column, min_len: int = 3) -> Column:
     """Split at single spaces, keep ASCII letters only, lower-case, keep long pieces.
 
     Non-letters are deleted inside a piece, not split on ('bob@x.com' gives
-    'bobxcom').  Deleting every character other than letters and spaces
-    before splitting gives the same pieces with one regex pass per message.
-    Order and repeats are kept; null gives [].
+    'bobxcom').  Order and repeats are kept; null gives [].
     """
-    letters = F.lower(F.regexp_replace(F.coalesce(_col(c), F.lit("")), "[^A-Za-z ]", ""))
-    return F.filter(F.split(letters, " ", -1), lambda w: F.length(w) >= min_len)
+    @F.arrow_udf("array<string>")
+    def tokens(texts: pa.Array) -> pa.Array:
+        letters = pc.replace_substring_regex(texts.cast(pa.binary()), "[^A-Za-z ]+", "").cast(pa.string())
+        pieces = pc.split_pattern(pc.ascii_lower(letters), " ")
+        words = pieces.flatten()
+        long = pc.greater_equal(pc.binary_length(words), min_len)
+        sizes = np.bincount(pc.list_parent_indices(pieces).filter(long).to_numpy(), minlength=len(texts))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), words.filter(long))
+
+    return tokens(F.coalesce(_col(c), F.lit("")))
 
 
 def drop_stopwords(words: str | Column, stop_words) -> Column:

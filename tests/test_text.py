@@ -84,6 +84,21 @@ def test_tokenize_matches_rule(spark, value):
     assert one(spark, T.tokenize, value) == R.tokenize(value)
 
 
+def test_tokens_of_many_messages_stay_with_their_message(spark):
+    """Null, empty and damaged texts, made up for the test, stand between others."""
+    texts = [None, "one two three", "", "a b", "  Four--ty  \nfive ", "ÄÖ日本語 çava", None, "x" * 5000]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1).union(
+        spark.sql("select 8, cast(X'616263FF64C3' as string)"))
+    got = {r["id"]: r["words"] for r in df.select("id", T.tokenize("text").alias("words")).collect()}
+    assert got == {i: R.tokenize(text or "") for i, text in enumerate(texts)} | {8: ["abcd"]}
+
+
+def test_tokens_are_split_in_batches(spark):
+    """A function call for each token made this the slowest step of all topic queries."""
+    plan = spark.range(1).select(T.tokenize(F.lit("some words")))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "lambda" not in plan
+
+
 def test_drop_stopwords_worked_case(spark):
     from maillens.operators.topics import STOP_WORDS
     df = spark.createDataFrame([(["dont", "tax", "font", "fonts", "tax"],)], "w array<string>")

@@ -4,8 +4,8 @@ Nearly all of them are native Spark expressions (regular expressions,
 ``translate``, higher-order array functions), so they need no Python worker.
 There are two exceptions.  HTML entity decoding follows the HTML5 reference
 table exactly and runs as an Arrow-batched pandas UDF over rows that contain
-``&``.  Splitting into tokens works on whole Arrow batches, many times faster
-than a regular expression and a function call for each token.
+``&``.  Splitting into tokens, dropping stop words and replacing words work on
+whole Arrow batches, many times faster than a function call for each token.
 """
 
 from __future__ import annotations
@@ -134,6 +134,12 @@ def clean_message_body(body: str | Column) -> Column:
     return strip_non_ascii(clean_body(join_lines(strip_html(body))))
 
 
+def _lists(words: pa.Array, parents: pa.Array, like: pa.Array) -> pa.ListArray:
+    """``words`` as one list for each row of ``like``; ``parents`` tells the row of each word."""
+    sizes = np.bincount(parents.to_numpy(zero_copy_only=False), minlength=len(like))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), words, mask=like.is_null())
+
+
 def tokenize(c: str | Column, min_len: int = 3) -> Column:
     """Split at single spaces, keep ASCII letters only, lower-case, keep long pieces.
 
@@ -146,13 +152,31 @@ def tokenize(c: str | Column, min_len: int = 3) -> Column:
         pieces = pc.split_pattern(pc.ascii_lower(letters), " ")
         words = pieces.flatten()
         long = pc.greater_equal(pc.binary_length(words), min_len)
-        sizes = np.bincount(pc.list_parent_indices(pieces).filter(long).to_numpy(), minlength=len(texts))
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), words.filter(long))
+        return _lists(words.filter(long), pc.list_parent_indices(pieces).filter(long), pieces)
 
     return tokens(F.coalesce(_col(c), F.lit("")))
 
 
 def drop_stopwords(words: str | Column, stop_words) -> Column:
     """Remove tokens on the stop list; order and repeats of the rest stay."""
-    stop = sorted(set(stop_words))
-    return F.filter(_col(words), lambda w: ~w.isin(stop))
+    stop = pa.array(sorted(set(stop_words)), pa.string())
+
+    @F.arrow_udf("array<string>")
+    def kept(lists: pa.Array) -> pa.Array:
+        found = lists.flatten()
+        keep = pc.and_(found.is_valid(), pc.invert(pc.is_in(found, value_set=stop)))
+        return _lists(found.filter(keep), pc.list_parent_indices(lists).filter(keep), lists)
+
+    return kept(_col(words))
+
+
+def replace_words(words: str | Column, changes: dict[str, str]) -> Column:
+    """Each token that is a key of ``changes`` replaced by its value; order and repeats stay."""
+    old, new = pa.array(changes.keys(), pa.string()), pa.array(changes.values(), pa.string())
+
+    @F.arrow_udf("array<string>")
+    def replaced(lists: pa.Array) -> pa.Array:
+        found = lists.flatten()
+        return _lists(pc.coalesce(new.take(pc.index_in(found, value_set=old)), found), pc.list_parent_indices(lists), lists)
+
+    return replaced(_col(words))

@@ -1,10 +1,10 @@
 """Topic modelling: tokens, stop words, lemmas, vocabulary, TF-IDF and LDA.
 
 Tokens stay in per-message arrays from splitting through lemmas, so none of
-those steps shuffles: the lemma of a token is computed in place from the
-suffix rules and a hash-set test against the lexicon, which is a fixed
-reference table inlined into the plan after a size check.  A lexicon too
-large to inline falls back to a join with the table of changed forms, whose
+those steps shuffles: the lemma of a token is looked up in place among the
+forms that differ from their lemma.  These are found from the lexicon, a fixed
+reference table that is read after a size check.  A lexicon too large for
+that falls back to a join with the table of changed forms, whose
 size is bounded by the lexicon, not the corpus.  Counting explodes the
 arrays and aggregates with map-side combining.  Vectors for LDA are built by
 Spark ML (``CountVectorizerModel`` over a vocabulary chosen by aggregation,
@@ -26,7 +26,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maillens.functions.text import drop_stopwords, tokenize
+from maillens.functions.text import drop_stopwords, replace_words, tokenize
 from maillens.operators import topic_model
 from maillens.operators.topic_model import TopicModel
 from maillens.session import ensure_checkpoint_dir
@@ -59,7 +59,7 @@ NOUN_SUFFIX_RULES = (
 )
 
 MAX_BROADCAST_LEMMAS = 5_000_000
-# Largest lexicon (and exception list) inlined into the plan as a hash set.
+# Largest lexicon (and exception list) whose changed forms are sent to every task.
 MAX_INLINE_LEXICON = 500_000
 
 
@@ -90,7 +90,7 @@ def _rule_candidates(w: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class LemmaTables:
-    """The lexicon and exception list, small enough to inline into plans."""
+    """The lexicon and exception list, small enough to be sent to every task."""
 
     lemmas: tuple[str, ...]
     exceptions: dict
@@ -137,54 +137,20 @@ class LemmaTables:
         return out
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_set(values) -> str:
-    return "(" + ", ".join(_sql_text(v) for v in values) + ")"
-
-
-def lemma_sql(word: str, tables: LemmaTables) -> str:
-    """SQL for the lemma of the token ``word`` (a column or lambda variable).
+def lemmatize_words(words: str, tables: LemmaTables) -> Column:
+    """Each token of an array column replaced by its lemma; order and repeats kept.
 
-    Candidates are the token itself and either its exception lemmas or the
-    results of the suffix rules; those in the lexicon compete and the
-    shortest wins, ties by code point.  Most tokens have no other candidate
-    in the lexicon: one set test against the forms that change (Catalyst
-    turns a long ``IN`` list into a hash set) passes them through, and only
-    the others evaluate the rules.  Written as SQL text so that a large
-    lexicon is sent to the JVM in one piece.
+    A token competes with its exception lemmas or, if it has none, with the
+    results of the suffix rules; of those in the lexicon the shortest wins, ties
+    by code point.  Most tokens are their own lemma, so only the others are listed.
     """
-    changed = sorted(tables.changed_forms())
-    if not changed:
-        return word
-    rules = ", ".join(
-        f"CASE WHEN endswith({word}, {_sql_text(suffix)}) THEN "
-        f"concat(substring({word}, 1, length({word}) - {len(suffix)}), {_sql_text(repl)}) END"
-        for suffix, repl in NOUN_SUFFIX_RULES)
-    others = f"filter(array({rules}), c -> c IS NOT NULL)"
-    if tables.exceptions:
-        entries = ", ".join(
-            f"{_sql_text(form)}, array({', '.join(_sql_text(x) for x in lem)})"
-            for form, lem in sorted(tables.exceptions.items()))
-        others = (f"CASE WHEN {word} IN {_sql_set(sorted(tables.exceptions))} "
-                  f"THEN element_at(map({entries}), {word}) ELSE {others} END")
-    known = f"filter(concat(array({word}), {others}), c -> c IN {_sql_set(tables.lemmas)})"
-    best = f"array_min(transform({known}, c -> named_struct('n', length(c), 'c', c)))"
-    return (f"CASE WHEN {word} IN {_sql_set(changed)} "
-            f"THEN coalesce({best}.c, {word}) ELSE {word} END")
-
-
-def lemmatize_words(words: str, tables: LemmaTables) -> Column:
-    """Each token of an array column replaced by its lemma; order and repeats kept."""
-    return F.expr(f"transform(`{words}`, w -> {lemma_sql('w', tables)})")
+    return replace_words(words, tables.changed_forms())
 
 
 def lemma_changes(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     """``(word, lemma)`` for the distinct words whose lemma differs from them.
 
-    The join form of ``lemmatize_word``, for lexicons too large to inline.
+    The join form of ``lemmatize_word``, for lexicons too large to send to every task.
     The result is bounded by the lexicon (at most one form per lemma and
     rule, plus the exceptions), not by the corpus.
     """
@@ -231,7 +197,7 @@ def regroup(tokens_long: DataFrame, ids: DataFrame) -> DataFrame:
 def lemmatize(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     """``(msg_id, words)`` with each token replaced by its lemma, same order.
 
-    Per row, with no shuffle, when the lexicon can be inlined; otherwise
+    Per row, with no shuffle, when the lexicon can be sent to every task; otherwise
     tokens are exploded, joined to the table of changed forms and regrouped.
     """
     tables = LemmaTables.load(lexicon, exceptions)

@@ -106,6 +106,17 @@ def test_drop_stopwords_worked_case(spark):
     assert got == ["tax", "fonts", "tax"]
 
 
+def test_words_are_dropped_and_replaced_in_batches(spark):
+    """Lists without any word, missing words and missing lists stay as they are."""
+    rows = [(0, ["the", "taxes", None, "tax"]), (1, None), (2, []), (3, ["the"]), (4, ["taxes"])]
+    words = spark.createDataFrame(rows, "i int, w array<string>").coalesce(1)
+    got = words.select("i", T.drop_stopwords("w", ["the"]).alias("kept"), T.replace_words("w", {"taxes": "tax"}).alias("new"))
+    assert {r.i: (r.kept, r.new) for r in got.collect()} == {
+        0: (["taxes", "tax"], ["the", "tax", None, "tax"]), 1: (None, None), 2: ([], []), 3: ([], ["the"]), 4: (["taxes"], ["tax"])}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "lambda" not in plan
+
+
 def test_stop_list_sizes():
     from maillens.operators.topics import ENGLISH_STOP_WORDS, MARKUP_STOP_WORDS, STOP_WORDS
     assert len(ENGLISH_STOP_WORDS) == 122

@@ -260,14 +260,16 @@ def feature_vectors(lemmatized: DataFrame, terms: Sequence[str],
 
     Counting is ``CountVectorizerModel`` and weighting is Spark ML's ``IDF``
     (the same ``ln((m + 1) / (df + 1))``), fitted here unless a frozen model
-    is passed in.
+    is passed in.  A fit reads the counts before they are weighted, so they
+    are persisted then and no message is counted twice.
     """
     if not terms:
         raise ValueError("the vocabulary is empty: no message has a usable token")
     counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="words",
                                                    outputCol="tf")
-    counted = counter.transform(lemmatized)
+    counted = counter.transform(lemmatized).select("msg_id", "tf")
     if idf_model is None:
+        counted = counted.persist()
         idf_model = IDF(inputCol="tf", outputCol="features").fit(counted)
     return idf_model.transform(counted).select("msg_id", "features"), idf_model
 

@@ -91,17 +91,13 @@ class TopicCorpus:
     def tfidf(self) -> DataFrame:
         return self._memo("tfidf", lambda: tp.tfidf(self.counts, self.idf))
 
-    def _vectors(self) -> tuple[DataFrame, IDFModel]:
-        features, model = tp.feature_vectors(self.lemmatized, self.terms)
-        return features.persist(), model
-
     @property
     def features(self) -> DataFrame:
-        return self._memo("vectors", self._vectors)[0]
+        return self._memo("vectors", lambda: tp.feature_vectors(self.lemmatized, self.terms))[0]
 
     @property
     def idf_model(self) -> IDFModel:
-        return self._memo("vectors", self._vectors)[1]
+        return self._memo("vectors", lambda: tp.feature_vectors(self.lemmatized, self.terms))[1]
 
     def model(self, k: int = 20, max_iter: int = 20, seed: int = 123) -> TopicModel:
         return self._memo(("lda", k, max_iter, seed),

@@ -61,6 +61,18 @@ def test_tfidf_worked_case(spark):
     assert round(vec[0][0], 6) == 0.575364 and vec[2].numNonzeros() == 0
 
 
+def test_each_message_is_counted_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(words):
+        read.add(1)
+        return words
+
+    words = spark.createDataFrame([(i, ["tax", "vote"][:i]) for i in range(3)], "msg_id long, words array<string>")
+    features, _ = tp.feature_vectors(words.select("msg_id", F.udf(counted, "array<string>")("words").alias("words")), ["tax", "vote"])
+    assert len(features.collect()) == len(features.collect()) == read.value == 3
+
+
 def test_empty_vocabulary_is_rejected(spark):
     content = spark.createDataFrame([(0, "a b")], "msg_id long, message string")
     lexicon, exc = lex(spark, ["x"], [("y", "x")])

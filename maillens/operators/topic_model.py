@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,32 +89,50 @@ def _with_terms(features: DataFrame, keep: Sequence[str] = (), kind: str = "doub
     return features.select(*keep, vector["indices"].alias("ids"), vector["values"].cast(f"array<{kind}>").alias("weights"))
 
 
+def _packed(features: DataFrame, n_terms: int) -> DataFrame:
+    """The documents in blocks: how many a row holds, and the term ids and weights of all of them."""
+    kind = np.min_scalar_type(n_terms)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(rows), terms.astype(kind).tobytes(), amounts.tobytes()) for rows, terms, amounts in _blocks(batch, n_terms)]
+            if found:
+                yield pa.record_batch([pa.array(column) for column in zip(*found, strict=True)], names=["docs", "ids", "weights"])
+
+    return _with_terms(features, kind="float").mapInArrow(pack, "docs long, ids binary, weights binary")
+
+
 def fit(features: DataFrame, n_terms: int, k: int = 20, max_iter: int = 20, seed: int = 123) -> TopicModel:
-    """``k`` topics of the documents whose term weights are the sparse vectors ``features``."""
+    """``k`` topics of the documents whose term weights are the sparse vectors ``features``.
+
+    The vectors are read once; the rounds work on blocks of documents, which are kept until the end.
+    """
     if k < 2:
         raise ValueError("the topic count must exceed 1")
-    context, docs = features.sparkSession.sparkContext, _with_terms(features, kind="float")
+    context, kind = features.sparkSession.sparkContext, np.min_scalar_type(n_terms)
+    docs = _packed(features, n_terms).rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
     start = np.random.default_rng(seed).gamma(1.0, size=(k, n_terms)) + TERM_PRIOR
     model = TopicModel(start / start.sum(axis=1, keepdims=True))
     for _ in range(max_iter):
         shared = context.broadcast(model)
 
-        def amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def amounts(blocks: Iterator[tuple[int, bytes, bytes]]) -> Iterator[np.ndarray]:
             topics, prior = shared.value.topics, shared.value.document_prior
             chances = np.vstack([topics.T, np.ones(k)]).astype(np.float32)
             total = np.zeros((k, n_terms + 1))
-            for batch in batches:
-                for rows, terms, weights in _blocks(batch, n_terms):
-                    _, mix, ratio = _mix(chances[terms], weights, prior, FIT_STEPS)
-                    spread = np.zeros((len(rows), n_terms + 1), np.float32)
-                    np.put_along_axis(spread, terms, ratio, axis=1)
-                    total += mix.T @ spread
-            yield pa.record_batch([pa.array([(total[:, :-1] * topics).tobytes()])], names=["total"])
-
-        total = docs.mapInArrow(amounts, "total binary").rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add)
-        found = total.reshape(k, n_terms) + TERM_PRIOR
+            for size, ids, weights in blocks:
+                terms = np.frombuffer(ids, kind).reshape(size, -1).astype(np.intp)
+                _, mix, ratio = _mix(chances[terms], np.frombuffer(weights, np.float32).reshape(terms.shape), prior, FIT_STEPS)
+                spread = np.zeros((size, n_terms + 1), np.float32)
+                np.put_along_axis(spread, terms, ratio, axis=1)
+                total += mix.T @ spread
+            yield total[:, :-1] * topics
+
+        total = docs.mapPartitions(amounts).treeReduce(np.add)
+        found = total + TERM_PRIOR
         model = TopicModel(found / found.sum(axis=1, keepdims=True))
         shared.unpersist()
+    docs.unpersist()
     return model
 
 

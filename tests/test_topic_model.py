@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 
 from maillens.operators import topic_model as T
 
@@ -53,6 +54,18 @@ def test_a_fit_runs_a_fixed_number_of_small_jobs(spark):
     assert len(jobs) == 4
 
 
+def test_a_fit_reads_the_vectors_once(spark):
+    _, features = documents(spark, 50, 12)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(vector):
+        read.add(1)
+        return vector
+
+    T.fit(features.select("msg_id", F.udf(counted, VectorUDT())("features").alias("features")), 12, k=2, max_iter=3)
+    assert read.value == 50
+
+
 def test_weights_give_the_model_back(spark):
     model = T.fit(documents(spark, 40, 12)[1], 12, k=4, max_iter=2)
     assert (T.TopicModel.of_weights(model.weights(spark).repartition(3)).topics == model.topics).all()

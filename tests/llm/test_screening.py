@@ -97,9 +97,38 @@ def test_held_out_languages_are_recognised(spark):
 
 def test_kneser_ney_probabilities_sum_to_one():
     codes, _ = ngram_quality._grams(pa.array(["the cat sat on the mat. " * 20]))
-    grams, counts = np.unique(codes, return_counts=True)
-    chance = ngram_quality.kneser_ney(grams, counts)
-    assert abs(chance.reshape(-1, ngram_quality.KINDS).sum(axis=1) - 1).max() < 1e-9 and chance.min() > 0
+    contexts = np.append(np.unique(codes >> 8), [int.from_bytes(b"e zq"), int.from_bytes(b"\xff\xff\xff\xff")])
+    grams = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    counts = np.array([(codes == gram).sum() for gram in grams])
+    chance = ngram_quality.kneser_ney(grams, counts, np.full(len(grams), 1 / 256))
+    assert abs(chance.reshape(-1, 256).sum(axis=1) - 1).max() < 1e-9 and chance.min() > 0
+
+
+def test_characters_of_one_kind_are_told_apart(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, 60), "aa", None, None) for i in range(60)]
+    # Made up for the test: texts in Cyrillic letters, and the same ones with each letter replaced by another.
+    cyrillic = {ord(c): chr(0x430 + k) for k, c in enumerate("abcdefghijklmnopqrstuvwxyz")}
+    turned = {0x430 + k: chr(0x430 + (k ^ 8)) for k in range(32)}
+    rows = [(i, text.translate(cyrillic), *rest) for i, text, *rest in rows]
+    rows += [(100 + i, text.translate(turned), *rest) for i, text, *rest in rows[:10]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    judged = ngram_quality.judge_quality(docs, docs.where("doc_id < 50").select("doc_id")).collect()
+    assert {r.doc_id for r in judged if not r.keep} >= set(range(100, 110))
+
+
+def test_blocks_and_parts_of_the_table_do_not_change_the_perplexity(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, 50), ("aa", "bb", None)[i % 3], None, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    def found():
+        return {r.doc_id: (round(r.perplexity, 4), round(r.peak, 4)) for r in ngram_quality.with_perplexity(docs, docs.where("doc_id < 40")).collect()}
+
+    whole = found()
+    monkeypatch.setattr(ngram_quality, "BLOCK_BYTES", 1500)
+    monkeypatch.setattr(ngram_quality, "BLOCKS_PER_SHARD", 2)
+    assert found() == whole and len(whole) == 60
 
 
 def test_noise_is_judged_worse_than_prose(spark, no_docs):
